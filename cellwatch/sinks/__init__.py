@@ -1,0 +1 @@
+"""Sinks: streaming tables, topics and HTTP dashboards."""
