@@ -21,7 +21,8 @@ from cellwatch.operators.decode import (
     select_topic,
 )
 from cellwatch.operators.quality import silver_clean
-from cellwatch.plans.common import READING_DECIMALS, bronze, legacy_bronze
+from cellwatch.plans.common import READING_DECIMALS, SILVER_SQL, bronze, legacy_bronze
+from cellwatch.plans.gold import NETWORK_HEALTH_SQL
 from cellwatch.schemas import (
     GEO_SCHEMA,
     LEGACY_READING_SCHEMA,
@@ -220,3 +221,21 @@ def topic_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = f"{job_dir(spark, 'topic_publish')}/telemetry.readings.out"
     write_file_topic(publish_frame(bronze(spark, tables_dir)), path)
     return table_scan(spark, path).select("key", F.col("value").cast("string").alias("value"))
+
+
+ANOMALY_STREAM_SQL = f"""
+SELECT *, SignalStrength < -100 AS WeakSignal, CallDropRate > 0.7 AS HighDropRate
+FROM ({SILVER_SQL}) s WHERE SignalStrength < -100 OR CallDropRate > 0.7
+"""
+
+NETWORK_HEALTH_STREAM_SQL = NETWORK_HEALTH_SQL
+
+SCHEMA_MERGE_SQL = """
+SELECT DeviceID, CustomerID, "Timestamp", Region, SignalStrength, CallDropRate,
+       DataTransferSpeed, ComplaintType, CustomerSatisfaction, ComplaintID
+FROM bronze_readings
+UNION ALL
+SELECT DeviceID, CustomerID, "Timestamp", Region, SignalStrength, CallDropRate,
+       DataTransferSpeed, ComplaintType, CustomerSatisfaction, CAST(NULL AS DOUBLE)
+FROM legacy_readings
+"""

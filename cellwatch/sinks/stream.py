@@ -81,8 +81,10 @@ def snapshot_sink(
     each batch writes a new snapshot folder and then appends its batch id
     to a small commit log; readers take the newest committed snapshot. A
     batch replayed after a failure finds its id committed and writes
-    nothing, so each batch id is published once. ``on_snapshot`` runs after
-    each commit (for example to push the snapshot to a dashboard).
+    nothing, so each batch id is published once. ``on_snapshot`` runs on
+    each new snapshot before it is committed (for example to push it to a
+    dashboard), so a failure in between repeats the push rather than
+    losing it.
     """
     if fmt == "delta":
         writer = (
@@ -100,11 +102,11 @@ def snapshot_sink(
             return
         folder = f"snapshot-{batch_id:012d}-{uuid.uuid4().hex[:8]}"
         batch.write.parquet(f"{path}/{folder}")
+        if on_snapshot is not None:
+            on_snapshot(spark.read.parquet(f"{path}/{folder}"), batch_id)
         spark.createDataFrame([(batch_id, folder)], "batch_id long, folder string").coalesce(
             1
         ).write.mode("append").json(_commit_log(path))
-        if on_snapshot is not None:
-            on_snapshot(spark.read.parquet(f"{path}/{folder}"), batch_id)
 
     writer = (
         df.writeStream.outputMode("complete")
