@@ -63,3 +63,23 @@ def network_health(
         share("IsAnomaly").alias("AnomalyShare"),
     )
     return flatten_window(agg)
+
+
+def device_health(
+    silver: DataFrame,
+    decimal_scale: int | None = None,
+    signal_threshold: float = WEAK_SIGNAL_DBM,
+    drop_threshold: float = HIGH_DROP_RATE,
+) -> DataFrame:
+    """Per device: readings, mean signal, mean drop rate and anomaly share.
+
+    Ranks devices for field checks; a device that roams many regions is
+    judged on all its readings.
+    """
+    flagged = anomaly_flags(silver, signal_threshold, drop_threshold)
+    return flagged.groupBy("DeviceID").agg(
+        F.count(F.lit(1)).alias("Readings"),
+        mean("SignalStrength", decimal_scale).alias("AvgSignalStrength"),
+        mean("CallDropRate", decimal_scale).alias("AvgCallDropRate"),
+        share("IsAnomaly").alias("AnomalyShare"),
+    )

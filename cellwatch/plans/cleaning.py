@@ -82,3 +82,19 @@ WHERE SignalStrength BETWEEN 0 AND 100 AND NOT isnan(SignalStrength)
   AND CallDropRate BETWEEN 0 AND 10 AND NOT isnan(CallDropRate)
   AND DataTransferSpeed BETWEEN 5 AND 100 AND NOT isnan(DataTransferSpeed)
 """
+
+RULE_FAILURES_SQL = """
+SELECT * FROM (
+  SELECT 'valid_signal_strength' AS rule,
+         CAST(SUM(CASE WHEN SignalStrength BETWEEN -120 AND -60 AND NOT isnan(SignalStrength) THEN 0 ELSE 1 END) AS BIGINT)
+           AS failed_rows FROM bronze_readings
+  UNION ALL
+  SELECT 'valid_call_drop_rate',
+         CAST(SUM(CASE WHEN CallDropRate BETWEEN 0 AND 10 AND NOT isnan(CallDropRate) THEN 0 ELSE 1 END) AS BIGINT)
+    FROM bronze_readings
+  UNION ALL
+  SELECT 'valid_data_transfer_speed',
+         CAST(SUM(CASE WHEN DataTransferSpeed BETWEEN 20 AND 100 AND NOT isnan(DataTransferSpeed) THEN 0 ELSE 1 END) AS BIGINT)
+    FROM bronze_readings
+) r
+"""

@@ -58,6 +58,11 @@ def network_health(spark: SparkSession, tables_dir: str) -> DataFrame:
     return anomaly.network_health(silver(spark, tables_dir), decimal_scale=READING_DECIMALS)
 
 
+def device_health(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per device: readings, mean signal, mean drop rate and anomaly share."""
+    return anomaly.device_health(silver(spark, tables_dir), decimal_scale=READING_DECIMALS)
+
+
 DAILY_SIGNAL_TREND_SQL = f"""
 SELECT date_trunc('day', "Timestamp") AS window_start,
        date_trunc('day', "Timestamp") + INTERVAL 1 DAY AS window_end,
@@ -120,3 +125,12 @@ SELECT date_trunc('day', "Timestamp") AS window_start,
          / COUNT(*) AS AnomalyShare
 FROM ({SILVER_SQL}) s GROUP BY 1, 2, 3
 """
+
+DEVICE_HEALTH_SQL = f"""
+SELECT DeviceID, COUNT(*) AS Readings,
+       {mean_sql("SignalStrength")} AS AvgSignalStrength,
+       {mean_sql("CallDropRate")} AS AvgCallDropRate,
+       CAST(SUM(CASE WHEN SignalStrength < -100 OR CallDropRate > 0.7 THEN 1 ELSE 0 END) AS DOUBLE)
+         / COUNT(*) AS AnomalyShare
+FROM ({SILVER_SQL}) s GROUP BY DeviceID
+"""
