@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cellwatch.functions.predicates import rule_failed
 from cellwatch.functions.time import EVENT_TIME_PATTERN, parse_timestamp
@@ -56,17 +57,16 @@ REQUIRED_COLUMNS = [
 ]
 
 
-def passes_all(rules) -> Column:
-    """Conjunction of the rules, NULL counting as failure."""
-    cond = F.lit(True)
-    for r in rules:
-        cond = cond & F.coalesce(r.column(), F.lit(False))
-    return cond
-
-
 def expect_or_drop(df: DataFrame, rules=MAIN_RULES) -> DataFrame:
-    """Keep the rows that satisfy every rule."""
-    return df.filter(passes_all(rules))
+    """Keep the rows that satisfy every rule.
+
+    A filter drops rows whose condition is NULL, so the rules go in as
+    written; range rules then reach the Parquet scan as pushed filters.
+    """
+    cond = None
+    for r in rules:
+        cond = r.column() if cond is None else cond & r.column()
+    return df if cond is None else df.filter(cond)
 
 
 def rule_failure_counts(df: DataFrame, rules=MAIN_RULES) -> DataFrame:
@@ -101,14 +101,30 @@ def with_parsed_time(
     return df.withColumn(column, parse_timestamp(column, pattern))
 
 
+def present(df: DataFrame, columns: list[str]) -> Column:
+    """True when none of ``columns`` is NULL, or NaN for floating-point ones.
+
+    The same test as ``dropna``, written as plain predicates so the NULL
+    checks are pushed to the scan.
+    """
+    types = {f.name: f.dataType for f in df.schema.fields}
+    cond = F.lit(True)
+    for c in columns:
+        part = F.col(c).isNotNull()
+        if isinstance(types[c], (T.DoubleType, T.FloatType)):
+            part = part & ~F.isnan(c)
+        cond = cond & part
+    return cond
+
+
 def drop_null_subset(df: DataFrame) -> DataFrame:
     """Drop rows missing a key, then rows missing any other field but ComplaintID."""
-    return df.dropna(subset=KEY_COLUMNS).dropna(subset=REQUIRED_COLUMNS)
+    return df.filter(present(df, KEY_COLUMNS)).filter(present(df, REQUIRED_COLUMNS))
 
 
 def drop_null_any(df: DataFrame) -> DataFrame:
     """Drop rows with a NULL (or NaN) in any column."""
-    return df.dropna(how="any")
+    return df.filter(present(df, df.columns))
 
 
 def silver_clean(df: DataFrame, rules=MAIN_RULES, pattern: str = EVENT_TIME_PATTERN) -> DataFrame:

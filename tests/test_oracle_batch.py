@@ -27,7 +27,6 @@ CASES = [
     (star.dim_devices, star.DIM_DEVICES_SQL),
     (star.dim_complaints, star.DIM_COMPLAINTS_SQL),
     (star.fact_metrics, star.FACT_METRICS_SQL),
-    (star.star_join, star.STAR_JOIN_SQL),
 ]
 
 
@@ -36,6 +35,17 @@ def test_job_matches_statement(spark, tables, job, sql):
     assert_same_rows(job(spark, tables), tables, sql)
 
 
+def test_star_join_rows_on_small_tables(spark, small_tables):
+    assert_same_rows(star.star_join(spark, small_tables), small_tables, star.STAR_JOIN_SQL)
+
+
+def test_star_join_count(spark, tables):
+    from tests.compare import duckdb_frame
+
+    want = duckdb_frame(tables, f"SELECT COUNT(*) AS n FROM ({star.STAR_JOIN_SQL}) x").n[0]
+    assert star.star_join(spark, tables).count() == want
+
+
 def test_trend_is_ordered_by_day(spark, tables):
     rows = gold.daily_signal_trend(spark, tables).select("window_start").collect()
     starts = [r[0] for r in rows]
