@@ -38,10 +38,13 @@ PARSE_TIME_SQL = (
     "THEN try_strptime(\"Timestamp\", '%Y-%m-%d %H:%M:%S') END"
 )
 
-SILVER_SQL = f"""
+
+def silver_sql(source: str) -> str:
+    """DuckDB statement of silver over ``source`` (a table name or a parenthesised query)."""
+    return f"""
 SELECT DeviceID, CustomerID, ts AS "Timestamp", Region, SignalStrength, CallDropRate,
        DataTransferSpeed, ComplaintType, CustomerSatisfaction, ComplaintID
-FROM (SELECT *, {PARSE_TIME_SQL} AS ts FROM bronze_readings) b
+FROM (SELECT *, {PARSE_TIME_SQL} AS ts FROM {source}) b
 WHERE CustomerID IS NOT NULL AND DeviceID IS NOT NULL
   AND Region IS NOT NULL AND ComplaintType IS NOT NULL AND ts IS NOT NULL
   AND CustomerSatisfaction IS NOT NULL AND NOT isnan(CustomerSatisfaction)
@@ -51,6 +54,9 @@ WHERE CustomerID IS NOT NULL AND DeviceID IS NOT NULL
 """
 
 
+SILVER_SQL = silver_sql("bronze_readings")
+
+
 def mean_sql(column: str) -> str:
     """DuckDB form of the exact two-decimal mean."""
     return f"CAST(SUM(CAST({column} AS DECIMAL(18,2))) AS DOUBLE) / COUNT({column})"

@@ -21,8 +21,9 @@ from cellwatch.operators.decode import (
     select_topic,
 )
 from cellwatch.operators.quality import silver_clean
-from cellwatch.plans.common import READING_DECIMALS, SILVER_SQL, bronze, legacy_bronze
+from cellwatch.plans.common import READING_DECIMALS, SILVER_SQL, bronze, legacy_bronze, silver_sql
 from cellwatch.plans.gold import NETWORK_HEALTH_SQL
+from cellwatch.plans.star import fact_metrics_sql
 from cellwatch.schemas import (
     GEO_SCHEMA,
     LEGACY_READING_SCHEMA,
@@ -239,3 +240,50 @@ SELECT DeviceID, CustomerID, "Timestamp", Region, SignalStrength, CallDropRate,
        DataTransferSpeed, ComplaintType, CustomerSatisfaction, CAST(NULL AS DOUBLE)
 FROM legacy_readings
 """
+
+
+def _field_sql(json: str, name: str, kind: str) -> str:
+    """DuckDB extraction of one declared field with the decoding rules of the jobs."""
+    path = f"'$.\"{name}\"'"
+    t = f"json_type({json}, {path})"
+    if kind == "double":
+        return (
+            f"CASE WHEN {t} IN ('DOUBLE', 'UBIGINT', 'BIGINT') "
+            f"THEN CAST(json_extract({json}, {path}) AS DOUBLE) END"
+        )
+    return (
+        f"CASE WHEN {t} = 'VARCHAR' THEN json_extract_string({json}, {path}) "
+        f"WHEN {t} IS NULL OR {t} = 'NULL' THEN NULL "
+        f"ELSE CAST(json_extract({json}, {path}) AS VARCHAR) END"
+    )
+
+
+def _decoded_sql(source: str, payload: str, fields, keep: str = "", where: str = "") -> str:
+    cols = ", ".join(
+        f"{_field_sql('j', f.name, 'double' if f.dataType.typeName() == 'double' else 'string')} AS \"{f.name}\""
+        for f in fields
+    )
+    lead = f"{keep}, " if keep else ""
+    return f"""
+SELECT {lead}{cols} FROM (
+  SELECT *, CASE WHEN {payload} IS NOT NULL AND json_valid(decode({payload}))
+                 AND json_type(decode({payload})) = 'OBJECT' THEN decode({payload}) END AS j
+  FROM (SELECT DISTINCT * FROM {source} {where}) d
+) m
+"""
+
+
+BRONZE_INGEST_SQL = _decoded_sql(
+    "telemetry_messages", "value", READING_SCHEMA, where="WHERE topic = 'telemetry.readings'"
+)
+BRONZE_INGEST_VARIANT_SQL = _decoded_sql(
+    "telemetry_messages", "value", LEGACY_READING_SCHEMA, where="WHERE topic = 'telemetry.readings'"
+)
+FULL_REFRESH_SQL = BRONZE_INGEST_SQL
+TOPIC_REPLAY_SQL = _decoded_sql(
+    "telemetry_messages", "value", READING_SCHEMA, keep='"partition", "offset"',
+    where="WHERE topic = 'telemetry.readings'",
+)
+GEO_INGEST_SQL = _decoded_sql("geo_messages", "body", GEO_SCHEMA)
+
+LAYERED_REFRESH_SQL = fact_metrics_sql(silver_sql(f"({BRONZE_INGEST_SQL})"))
