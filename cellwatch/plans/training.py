@@ -126,7 +126,10 @@ def prepare(spark: SparkSession, tables_dir: str) -> Prepared:
     train, test = split.train_test_split(balanced, VALUE_COLUMNS, seed=SEED)
     capped = split.limit_rows(train, VALUE_COLUMNS, TRAIN_CAP, seed=SEED)
     vec = array_to_vector("features").alias("features")
-    train_v = capped.select("label", vec).checkpoint(eager=True).cache()
+    # The capped side is at most TRAIN_CAP rows; spreading it over the task
+    # slots lets each tree level's tasks run side by side.
+    slots = max(1, spark.sparkContext.defaultParallelism)
+    train_v = capped.select("label", vec).repartition(slots).checkpoint(eager=True).cache()
     test_v = test.select("label", vec).checkpoint(eager=True)
     return Prepared(model, train_v, test_v)
 
