@@ -46,7 +46,8 @@ def daily_signal_trend(
     """Mean signal per customer per UTC day, ordered by day on a batch.
 
     A stream cannot be sorted before a complete-mode sink; read the
-    snapshot and sort it there.
+    snapshot and sort it there. Complete mode keeps every window in state,
+    so a reading of any age still updates its day.
     """
     agg = silver.groupBy(F.window("Timestamp", window).alias("window"), "CustomerID").agg(
         mean("SignalStrength", decimal_scale).alias("AvgSignalStrength")

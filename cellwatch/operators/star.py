@@ -38,28 +38,42 @@ STAR_COLUMNS = [
 ]
 
 
-def distinct_tuples(df: DataFrame, columns: list[str]) -> DataFrame:
+def distinct_tuples(
+    df: DataFrame, columns: list[str], watermark: str | None = None, event_time: str = "Timestamp"
+) -> DataFrame:
     """Distinct tuples of ``columns``; NULL equals NULL.
 
     ``dropDuplicates`` serves batches and streams alike: on a stream each
-    tuple is emitted once, in the batch where it first appears.
+    tuple is emitted once, in the batch where it first appears, and every
+    tuple seen stays in state. With ``watermark`` (a delay such as
+    ``"10 days"``) a stream keeps a tuple only until the event-time
+    watermark passes it, bounding state; a repeat arriving later than the
+    delay is emitted again. Readings can be more than a day late, so the
+    delay must exceed the lateness the feed allows.
     """
-    return df.select(*columns).dropDuplicates()
+    if watermark is None or not df.isStreaming:
+        return df.select(*columns).dropDuplicates()
+    return (
+        df.withWatermark(event_time, watermark)
+        .select(*columns, *([] if event_time in columns else [event_time]))
+        .dropDuplicatesWithinWatermark(columns)
+        .select(*columns)
+    )
 
 
-def dim_customers(silver: DataFrame) -> DataFrame:
+def dim_customers(silver: DataFrame, watermark: str | None = None) -> DataFrame:
     """Each distinct (CustomerID, CustomerSatisfaction) pair."""
-    return distinct_tuples(silver, CUSTOMER_COLUMNS)
+    return distinct_tuples(silver, CUSTOMER_COLUMNS, watermark)
 
 
-def dim_devices(silver: DataFrame) -> DataFrame:
+def dim_devices(silver: DataFrame, watermark: str | None = None) -> DataFrame:
     """Each distinct (DeviceID, Region) pair."""
-    return distinct_tuples(silver, DEVICE_COLUMNS)
+    return distinct_tuples(silver, DEVICE_COLUMNS, watermark)
 
 
-def dim_complaints(silver: DataFrame) -> DataFrame:
+def dim_complaints(silver: DataFrame, watermark: str | None = None) -> DataFrame:
     """Each distinct (ComplaintID, ComplaintType, Timestamp) triple."""
-    return distinct_tuples(silver, COMPLAINT_COLUMNS)
+    return distinct_tuples(silver, COMPLAINT_COLUMNS, watermark)
 
 
 def fact_metrics(

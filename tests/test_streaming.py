@@ -101,3 +101,18 @@ def test_replay_resumes_and_refresh_rebuilds(spark, folders):
     rebuilt = refresh_bronze(flow, file_topic_stream(spark, landing))
     assert rebuilt.count() == 6
     assert rebuilt.filter(F.col("DeviceID").isNull()).count() == 0
+
+
+def test_watermarked_dedup_keeps_distinct_tuples(spark, folders):
+    from cellwatch.sinks.stream import append_sink, run_to_end
+    from cellwatch.sources.tables import table_scan, table_stream
+    from cellwatch.schemas import SILVER_SCHEMA
+
+    landing, root = folders
+    batch = quality.silver_clean(spark.createDataFrame(GOLDEN, READING_SCHEMA))
+    batch.coalesce(1).write.mode("append").parquet(landing)
+    batch.coalesce(1).write.mode("append").parquet(landing)
+    stream = table_stream(spark, landing, SILVER_SCHEMA, max_files_per_trigger=1)
+    run_to_end(append_sink(star.dim_complaints(stream, watermark="30 days"), root + "/d", root + "/ck"))
+    got = table_scan(spark, root + "/d").collect()
+    assert _sorted(got) == _sorted(star.dim_complaints(batch).collect())
