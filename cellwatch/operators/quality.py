@@ -82,11 +82,13 @@ def rule_failure_counts(df: DataFrame, rules=MAIN_RULES) -> DataFrame:
     return wide.selectExpr(f"stack({len(rules)}, {pairs}) AS (rule, failed_rows)")
 
 
-def observe_rule_failures(df: DataFrame, name: str, rules=MAIN_RULES) -> DataFrame:
-    """Attach per-rule failure counts as observed metrics named ``name``.
+def observe_rule_failures(df: DataFrame, name, rules=MAIN_RULES) -> DataFrame:
+    """Attach per-rule failure counts as observed metrics.
 
-    Works on batches and streams: each micro-batch reports its counts in
-    the query progress; nothing extra is scanned.
+    ``name`` is a metric name or a ``pyspark.sql.Observation``. On a stream
+    each micro-batch reports its counts in the query progress under the
+    name; on a batch an Observation holds them once an action has run.
+    Nothing extra is scanned.
     """
     metrics = [
         F.sum(rule_failed(r.column()).cast("long")).alias(r.name) for r in rules

@@ -106,3 +106,29 @@ def test_preview_orders_and_limits(spark):
     assert [r.Timestamp for r in rows] == sorted(r.Timestamp for r in rows)
     assert len(rows) == 3
     assert gold.table_shape(frame(spark, GOLDEN)).first().asDict() == {"rows": 11, "columns": 10}
+
+
+def test_observed_rule_failures_match_the_table(spark):
+    from pyspark.sql import Observation
+
+    obs = Observation("rules")
+    df = quality.observe_rule_failures(frame(spark, GOLDEN + ODD), obs)
+    kept = quality.expect_or_drop(df).count()
+    table = {r.rule: r.failed_rows for r in quality.rule_failure_counts(frame(spark, GOLDEN + ODD)).collect()}
+    got = obs.get
+    assert got["rows"] == len(GOLDEN + ODD)
+    assert {k: got[k] for k in table} == table
+    assert kept == quality.expect_or_drop(frame(spark, GOLDEN + ODD)).count()
+
+
+def test_stream_progress_reports_rule_failures(spark):
+    import tempfile
+
+    from cellwatch.streaming import flow as layers
+
+    flow = layers.LayeredFlow(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    t = flow.table(layers.BRONZE)
+    frame(spark, GOLDEN).coalesce(1).write.parquet(t.path)
+    q = flow.start_silver()
+    metrics = [p["observedMetrics"].get("silver_rule_failures") for p in q.recentProgress if p.get("observedMetrics")]
+    assert metrics and metrics[0]["valid_signal_strength"] == 2
