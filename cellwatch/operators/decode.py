@@ -50,15 +50,26 @@ def select_topic(df: DataFrame, topic: str | None) -> DataFrame:
     return df if topic is None else df.filter(F.col("topic") == topic)
 
 
-def distinct_messages(df: DataFrame, key: list[str] | None = None) -> DataFrame:
+def distinct_messages(
+    df: DataFrame,
+    key: list[str] | None = None,
+    watermark: str | None = None,
+    arrival_time: str = "timestamp",
+) -> DataFrame:
     """One row per message identity.
 
     A re-landed file repeats messages at the same position; the position
     columns identify a message, so copies collapse to one. Payloads resent
     at a new position are separate messages and stay. On a stream this
-    keeps every identity in state, so no copy is ever emitted twice.
+    keeps every identity in state, so no copy is ever emitted twice. With
+    ``watermark`` (a delay on the broker arrival time) identities leave the
+    state once the watermark passes them, which bounds state for feeds
+    whose copies arrive within that delay.
     """
-    return df.dropDuplicates(list(key or TOPIC_MESSAGE_KEY))
+    cols = list(key or TOPIC_MESSAGE_KEY)
+    if watermark is None or not df.isStreaming:
+        return df.dropDuplicates(cols)
+    return df.withWatermark(arrival_time, watermark).dropDuplicatesWithinWatermark(cols)
 
 
 def distinct_hub_messages(df: DataFrame) -> DataFrame:

@@ -98,6 +98,7 @@ class LayeredFlow:
         topic: str | None = READINGS_TOPIC,
         reading_schema=READING_SCHEMA,
         max_files_per_trigger: int | None = None,
+        dedup_watermark: str | None = None,
     ):
         self.spark = spark
         self.root = root.rstrip("/")
@@ -107,6 +108,9 @@ class LayeredFlow:
         self.topic = topic
         self.reading_schema = reading_schema
         self.max_files = max_files_per_trigger
+        # Optional delay bounding the state that recognises repeated messages
+        # and dimension tuples; None keeps every identity (exact, unbounded).
+        self.dedup_watermark = dedup_watermark
 
     def table(self, spec: TableSpec) -> StreamTable:
         return StreamTable(self.spark, self.root, spec)
@@ -117,7 +121,8 @@ class LayeredFlow:
     # bronze -----------------------------------------------------------------
     def bronze_stream(self, messages: DataFrame) -> DataFrame:
         """Topic messages of one topic, each message once, decoded."""
-        return bronze_decode(distinct_messages(select_topic(messages, self.topic)), self.reading_schema)
+        unique = distinct_messages(select_topic(messages, self.topic), watermark=self.dedup_watermark)
+        return bronze_decode(unique, self.reading_schema)
 
     def start_bronze(self, messages: DataFrame, spec: TableSpec = BRONZE) -> StreamingQuery:
         t = self.table(spec)
@@ -160,7 +165,8 @@ class LayeredFlow:
         out = []
         for spec, fn in ((DIM_CUSTOMERS, star.dim_customers), (DIM_DEVICES, star.dim_devices),
                          (DIM_COMPLAINTS, star.dim_complaints)):
-            out.append(self.start_append(spec, fn(silver if silver is not None else self.silver_table_stream())))
+            s = silver if silver is not None else self.silver_table_stream()
+            out.append(self.start_append(spec, fn(s, self.dedup_watermark)))
         return out
 
     def start_fact(self, silver: DataFrame | None = None) -> StreamingQuery:
