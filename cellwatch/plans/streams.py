@@ -47,7 +47,7 @@ REPLAY = TableSpec("topic_replay", "bronze", "Decoded readings replayed from the
 
 
 def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return file_topic_stream(spark, table_path(tables_dir, "telemetry_messages"))
+    return file_topic_stream(spark, table_path(tables_dir, "telemetry_messages"), landed_file=True)
 
 
 def _flow(spark: SparkSession, job: str, **kw) -> layers.LayeredFlow:
@@ -77,7 +77,8 @@ def geo_stream(messages: DataFrame) -> DataFrame:
 def geo_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest the geo hub feed into the geo table, without cleaning."""
     f = _flow(spark, "geo_ingest")
-    f.start_append(GEO, geo_stream(file_hub_stream(spark, table_path(tables_dir, "geo_messages"))))
+    hub = file_hub_stream(spark, table_path(tables_dir, "geo_messages"), landed_file=True)
+    f.start_append(GEO, geo_stream(hub))
     return f.read_append(GEO, GEO_SCHEMA)
 
 
@@ -142,7 +143,8 @@ def layered_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 def silver_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver of bronze_readings, read as a stream."""
     apply_job_conf(spark)
-    return silver_clean(table_stream(spark, table_path(tables_dir, "bronze_readings"), READING_SCHEMA))
+    bronze = table_stream(spark, table_path(tables_dir, "bronze_readings"), READING_SCHEMA, landed_file=True)
+    return silver_clean(bronze)
 
 
 def anomaly_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

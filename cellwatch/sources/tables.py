@@ -38,19 +38,22 @@ def table_stream(
     schema: T.StructType,
     max_files_per_trigger: int | None = None,
     merge_schema: bool = False,
+    landed_file: bool = False,
 ) -> DataFrame:
     """Read a Parquet table incrementally: each new file is read once.
 
-    The schema is declared (a stream never infers one). With
-    ``merge_schema`` files written with fewer columns read the missing ones
-    as NULL.
+    The schema is declared (a stream never infers one), so files written
+    with fewer columns read the missing ones as NULL. A folder written by a
+    streaming sink is read through the sink's commit log, so files of a
+    failed batch are never seen; pass such folders as they are. Set
+    ``landed_file`` for a table landed as one file.
     """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if merge_schema:
         reader = reader.option("mergeSchema", "true")
-    return reader.parquet(stream_path(path))
+    return reader.parquet(stream_path(path) if landed_file else path)
 
 
 def sql_scan(spark: SparkSession, sql: str, views: dict[str, DataFrame]) -> DataFrame:
