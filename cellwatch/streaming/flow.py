@@ -111,9 +111,12 @@ class LayeredFlow:
         # Optional delay bounding the state that recognises repeated messages
         # and dimension tuples; None keeps every identity (exact, unbounded).
         self.dedup_watermark = dedup_watermark
+        self._tables: dict[str, StreamTable] = {}
 
     def table(self, spec: TableSpec) -> StreamTable:
-        return StreamTable(self.spark, self.root, spec)
+        if spec.name not in self._tables:
+            self._tables[spec.name] = StreamTable(self.spark, self.root, spec)
+        return self._tables[spec.name]
 
     def _finish(self, query: StreamingQuery) -> StreamingQuery:
         return run_to_end(query) if self.trigger == AVAILABLE_NOW else query

@@ -36,6 +36,7 @@ class StreamTable:
         self.spark = spark
         self.root = root.rstrip("/")
         self.spec = spec
+        self._live: str | None = None
 
     @property
     def base(self) -> str:
@@ -65,7 +66,12 @@ class StreamTable:
         return last[0]["generation"]
 
     def ensure(self) -> str:
-        """The live generation, creating one (and its metadata) if needed."""
+        """The live generation, creating one (and its metadata) if needed.
+
+        The answer is remembered by this handle; one writer owns a table.
+        """
+        if self._live is not None:
+            return self._live
         gen = self.current_generation()
         if gen is None:
             gen = f"gen-{uuid.uuid4().hex[:12]}"
@@ -74,6 +80,7 @@ class StreamTable:
             self.spark.createDataFrame([(json.dumps(meta),)], "value string").coalesce(
                 1
             ).write.mode("ignore").text(f"{self.base}/{gen}/_table")
+        self._live = gen
         return gen
 
     def exists(self) -> bool:
@@ -84,6 +91,7 @@ class StreamTable:
         gen = self.current_generation()
         if gen is not None:
             self._append_log(gen, "dropped")
+        self._live = None
 
     @property
     def path(self) -> str:
