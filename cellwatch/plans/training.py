@@ -327,3 +327,29 @@ SELECT label, SignalStrength AS f0, CallDropRate AS f1, DataTransferSpeed AS f2,
        RegionIndex AS f3, CustomerSatisfaction AS f4
 FROM ({_ENCODED_SQL}) e
 """
+
+
+def _unit_sql(seed: int) -> str:
+    """DuckDB form of ``split.hash_unit`` over (label, features)."""
+    key = f"concat_ws('|', '{seed}', CAST(label AS VARCHAR), CAST(features AS VARCHAR))"
+    return f"CAST(('0x' || substr(md5({key}), 1, 13)) AS BIGINT) / 4503599627370496.0"
+
+
+_ASSEMBLED_SQL = f"""
+SELECT label, [SignalStrength, CallDropRate, DataTransferSpeed, RegionIndex, CustomerSatisfaction]
+         AS features
+FROM ({_ENCODED_SQL}) e
+"""
+
+ASSEMBLE_FEATURES_SQL = _ASSEMBLED_SQL
+
+TRAIN_TEST_SPLIT_SQL = f"""
+SELECT label, features, CASE WHEN {_unit_sql(SEED)} < 0.8 THEN 'train' ELSE 'test' END AS side
+FROM ({_ASSEMBLED_SQL}) a
+"""
+
+LIMIT_ROWS_SQL = f"""
+SELECT label, features FROM ({TRAIN_TEST_SPLIT_SQL}) s WHERE side = 'train'
+ORDER BY {_unit_sql(SEED + 1)}, label, features
+LIMIT {TRAIN_CAP}
+"""
