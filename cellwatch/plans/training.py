@@ -353,3 +353,10 @@ SELECT label, features FROM ({TRAIN_TEST_SPLIT_SQL}) s WHERE side = 'train'
 ORDER BY {_unit_sql(SEED + 1)}, label, features
 LIMIT {TRAIN_CAP}
 """
+
+FIT_FEATURE_ENCODING_SQL = f"""
+SELECT SignalStrength, CallDropRate, DataTransferSpeed, Region, CustomerSatisfaction, ComplaintType,
+       RegionIndex, label,
+       [SignalStrength, CallDropRate, DataTransferSpeed, RegionIndex, CustomerSatisfaction] AS features
+FROM ({_ENCODED_SQL}) e
+"""
