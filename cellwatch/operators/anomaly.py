@@ -8,7 +8,7 @@ show possible outages.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellwatch.functions.aggregates import mean, share
@@ -83,3 +83,36 @@ def device_health(
         mean("CallDropRate", decimal_scale).alias("AvgCallDropRate"),
         share("IsAnomaly").alias("AnomalyShare"),
     )
+
+
+def outage_windows(
+    silver: DataFrame,
+    min_share: float = 0.5,
+    signal_threshold: float = WEAK_SIGNAL_DBM,
+    drop_threshold: float = HIGH_DROP_RATE,
+) -> DataFrame:
+    """Runs of consecutive UTC days whose anomaly share reaches ``min_share``, per region.
+
+    Days are aggregated first (partially, before the shuffle), so the
+    run detection works on one row per region and day: a day's offset
+    from the epoch minus its rank among the region's flagged days is
+    constant along a run. first_day and last_day are the runs' first and
+    last days as UTC midnight timestamps.
+    """
+    flagged = anomaly_flags(silver, signal_threshold, drop_threshold)
+    days = flagged.groupBy(F.to_date("Timestamp").alias("day"), "Region").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.sum(F.col("IsAnomaly").cast("long")).alias("anomalous"),
+    )
+    hot = days.filter(F.col("anomalous") / F.col("readings") >= F.lit(min_share))
+    order = Window.partitionBy("Region").orderBy("day")
+    runs = hot.withColumn(
+        "run", F.datediff("day", F.lit("1970-01-01")) - F.row_number().over(order)
+    )
+    return runs.groupBy("Region", "run").agg(
+        F.min("day").cast("timestamp").alias("first_day"),
+        F.max("day").cast("timestamp").alias("last_day"),
+        F.count(F.lit(1)).alias("days"),
+        F.sum("readings").alias("readings"),
+        (F.sum("anomalous") / F.sum("readings")).alias("AnomalyShare"),
+    ).drop("run")

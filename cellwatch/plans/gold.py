@@ -63,6 +63,11 @@ def device_health(spark: SparkSession, tables_dir: str) -> DataFrame:
     return anomaly.device_health(silver(spark, tables_dir), decimal_scale=READING_DECIMALS)
 
 
+def outage_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per region, runs of consecutive days with at least half the readings anomalous."""
+    return anomaly.outage_windows(silver(spark, tables_dir), 0.5)
+
+
 DAILY_SIGNAL_TREND_SQL = f"""
 SELECT date_trunc('day', "Timestamp") AS window_start,
        date_trunc('day', "Timestamp") + INTERVAL 1 DAY AS window_end,
@@ -134,3 +139,19 @@ SELECT DeviceID, COUNT(*) AS Readings,
          / COUNT(*) AS AnomalyShare
 FROM ({SILVER_SQL}) s GROUP BY DeviceID
 """
+
+OUTAGE_WINDOWS_SQL = f"""
+WITH d AS (
+  SELECT CAST("Timestamp" AS DATE) AS day, Region, COUNT(*) AS readings,
+         SUM(CASE WHEN SignalStrength < -100 OR CallDropRate > 0.7 THEN 1 ELSE 0 END) AS anomalous
+  FROM ({SILVER_SQL}) s GROUP BY 1, 2
+), h AS (
+  SELECT *, (day - DATE '1970-01-01') - ROW_NUMBER() OVER (PARTITION BY Region ORDER BY day) AS run
+  FROM d WHERE CAST(anomalous AS DOUBLE) / readings >= 0.5
+)
+SELECT Region, CAST(MIN(day) AS TIMESTAMP) AS first_day, CAST(MAX(day) AS TIMESTAMP) AS last_day,
+       COUNT(*) AS days,
+       CAST(SUM(readings) AS BIGINT) AS readings,
+       CAST(SUM(anomalous) AS DOUBLE) / SUM(readings) AS AnomalyShare
+FROM h GROUP BY Region, run
+"""

@@ -132,3 +132,11 @@ def test_stream_progress_reports_rule_failures(spark):
     q = flow.start_silver()
     metrics = [p["observedMetrics"].get("silver_rule_failures") for p in q.recentProgress if p.get("observedMetrics")]
     assert metrics and metrics[0]["valid_signal_strength"] == 2
+
+
+def test_outage_windows_merge_consecutive_days(silver):
+    rows = anomaly.outage_windows(silver, 0.5).collect()
+    assert len(rows) == 1
+    r = rows[0]
+    assert (r.Region, r.first_day, r.last_day, r.days, r.readings, r.AnomalyShare) == (
+        "East", dt.datetime(2024, 1, 31), dt.datetime(2024, 2, 1), 2, 3, 1.0)
