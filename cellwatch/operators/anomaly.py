@@ -116,3 +116,25 @@ def outage_windows(
         F.sum("readings").alias("readings"),
         (F.sum("anomalous") / F.sum("readings")).alias("AnomalyShare"),
     ).drop("run")
+
+
+def geo_coverage(
+    geo: DataFrame, decimal_scale: int | None = None, signal_threshold: float = WEAK_SIGNAL_DBM
+) -> DataFrame:
+    """Per city of the geo table: readings, readings with usable coordinates,
+    mean signal and share of weak-signal readings.
+
+    Coordinates are usable when both are present, within [-90, 90] and
+    [-180, 180], and not both zero. A NULL city is a group of its own.
+    """
+    lat, lon = F.col("Latitude"), F.col("Longitude")
+    usable = (
+        lat.between(-90.0, 90.0) & lon.between(-180.0, 180.0) & ~((lat == 0.0) & (lon == 0.0))
+    )
+    signal = F.nanvl(F.col("SignalStrength"), F.lit(None).cast("double"))
+    return geo.withColumn("_sig", signal).groupBy("City").agg(
+        F.count(F.lit(1)).alias("Readings"),
+        F.sum(F.coalesce(usable, F.lit(False)).cast("long")).alias("Located"),
+        mean("_sig", decimal_scale).alias("AvgSignalStrength"),
+        (F.sum((F.col("_sig") < F.lit(signal_threshold)).cast("long")) / F.count("_sig")).alias("WeakShare"),
+    )

@@ -13,6 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellwatch.operators import anomaly
 from cellwatch.operators.decode import (
     decode_payload,
     distinct_hub_messages,
@@ -289,3 +290,20 @@ TOPIC_REPLAY_SQL = _decoded_sql(
 GEO_INGEST_SQL = _decoded_sql("geo_messages", "body", GEO_SCHEMA)
 
 LAYERED_REFRESH_SQL = fact_metrics_sql(silver_sql(f"({BRONZE_INGEST_SQL})"))
+
+
+def geo_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per city of the ingested geo table: readings, located readings, mean signal, weak share."""
+    return anomaly.geo_coverage(geo_ingest(spark, tables_dir), READING_DECIMALS)
+
+
+GEO_COVERAGE_SQL = f"""
+SELECT City, COUNT(*) AS Readings,
+       CAST(SUM(CASE WHEN Latitude BETWEEN -90 AND 90 AND Longitude BETWEEN -180 AND 180
+                      AND NOT (Latitude = 0 AND Longitude = 0) THEN 1 ELSE 0 END) AS BIGINT) AS Located,
+       CAST(SUM(CAST(sig AS DECIMAL(18,2))) AS DOUBLE) / COUNT(sig) AS AvgSignalStrength,
+       CAST(SUM(CASE WHEN sig < -100 THEN 1 ELSE 0 END) AS DOUBLE) / COUNT(sig) AS WeakShare
+FROM (SELECT *, CASE WHEN isnan(SignalStrength) THEN NULL ELSE SignalStrength END AS sig
+      FROM ({GEO_INGEST_SQL}) g) x
+GROUP BY City
+"""

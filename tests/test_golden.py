@@ -140,3 +140,21 @@ def test_outage_windows_merge_consecutive_days(silver):
     r = rows[0]
     assert (r.Region, r.first_day, r.last_day, r.days, r.readings, r.AnomalyShare) == (
         "East", dt.datetime(2024, 1, 31), dt.datetime(2024, 2, 1), 2, 3, 1.0)
+
+
+def test_geo_coverage_counts_usable_points(spark):
+    from cellwatch.schemas import GEO_SCHEMA
+
+    # made-up geo points: good, both zero, latitude scaled by ten, NaN signal, no city
+    rows = [
+        ("D1", 48.1, 11.5, -105.0, "South", "Zürich"),
+        ("D1", 0.0, 0.0, -70.0, "South", "Zürich"),
+        ("D2", 481.0, 11.5, -80.0, "South", "Zürich"),
+        ("D2", 48.1, -11.5, float("nan"), "South", "Zürich"),
+        ("D3", None, 11.5, -90.0, "East", None),
+    ]
+    got = {r.City: r for r in anomaly.geo_coverage(spark.createDataFrame(rows, GEO_SCHEMA)).collect()}
+    z = got["Zürich"]
+    assert (z.Readings, z.Located) == (4, 2)
+    assert math.isclose(z.AvgSignalStrength, -85.0) and math.isclose(z.WeakShare, 1 / 3)
+    assert (got[None].Readings, got[None].Located) == (1, 0)
