@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellwatch.llm import contamination, packing, quality, rules, secrets, simhash, token_counts
+from cellwatch.llm import contamination, packing, quality, repeats, rules, secrets, simhash, token_counts, warc
 from cellwatch.llm.common import bind, read_table
 
 WORD_VOCABULARY = "word_bpe_49k.json"
@@ -100,3 +100,21 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return groups.select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page written to normalised WARC archives and read back by its offset."""
+    archives = warc.archive_pages(read_table(spark, tables_dir, "pages"))
+    return warc.read_archives(archives).drop("url")
+
+
+def texts_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document is left without its repeated 200-byte strings."""
+    kept = repeats.drop_repeats(read_table(spark, tables_dir, "documents"))
+    return kept.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        "n_spans",
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
