@@ -34,6 +34,15 @@ def materialise(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def counted(groups: DataFrame, name: str) -> DataFrame:
+    """An aggregate that rows are joined with by its own key, written first.
+
+    Joined in place it would share the shuffle of its key, and Spark splits an overlarge
+    partition only where nothing but the join depends on it.
+    """
+    return materialise(groups, name)
+
+
 def words(text: Column) -> Column:
     """Words of a text column: maximal runs without ASCII white space (NULL: none)."""
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), SPACE_CLASS), "")

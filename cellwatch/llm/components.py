@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellwatch.llm.common import materialise
+from cellwatch.llm.common import counted, materialise
 
 
 def _smallest_neighbour(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("a").agg(F.min("b").alias("least"))
+    return counted(edges.groupBy("a").agg(F.min("b").alias("least")), "least")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

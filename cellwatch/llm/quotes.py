@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellwatch.llm.common import bind, materialise
+from cellwatch.llm.common import bind, counted, materialise
 
 MARKS = r"^(?:>[ \t]?)+"
 
@@ -114,8 +114,11 @@ def link_quotes(
         F.col(position).alias("position"),
         F.explode(passages(F.col(text))).alias("passage"),
     ).select("thread", "position", "passage.level", passage_hash(F.col("passage.body")).alias("hash"))
-    origins = parsed.where("level = 0").groupBy("thread", "hash").agg(
-        F.min("position").alias("origin")
+    origins = counted(
+        parsed.where("level = 0")
+        .groupBy("thread", "hash")
+        .agg(F.min("position").alias("origin")),
+        "passage_origins",
     )
     quoted = parsed.where("level = 1").select("thread", "position", "hash").distinct()
     links = (

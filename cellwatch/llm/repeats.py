@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellwatch.llm.common import materialise
+from cellwatch.llm.common import counted, materialise
 
 LENGTH = 200  # bytes of a repeated string
 GRAM = 32  # bytes of an anchor
@@ -205,16 +205,24 @@ def find_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     )
     key_type = source.schema["key"].dataType.simpleString()
     found = materialise(_find_anchors(key_type, source), "anchors")
-    again = found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    again = counted(
+        found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"),
+        "repeated_anchors",
+    )
     shared = materialise(found.join(again, "anchor"), "shared_anchors")
 
-    kinds = shared.groupBy("anchor", "around").agg(
-        F.count("*").alias("n"), F.min(F.struct("key", "at")).alias("first")
+    kinds = counted(
+        shared.groupBy("anchor", "around").agg(
+            F.count("*").alias("n"), F.min(F.struct("key", "at")).alias("first")
+        ),
+        "anchor_kinds",
     )
     copies = shared.join(kinds.where("n > 1").select("anchor", "around"), ["anchor", "around"])
     whole = copies.select("key", "at", F.lit(None).cast("binary").alias("starts"))
 
-    mixed = kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1")
+    mixed = counted(
+        kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1"), "mixed_anchors"
+    )
     wanted = (
         kinds.join(mixed.select("anchor"), "anchor")
         .select("first.key", F.struct("first.at", "anchor", (F.col("n") == 1).alias("lone")).alias("place"))

@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellwatch.llm.common import materialise
+from cellwatch.llm.common import counted, materialise
 from cellwatch.llm.components import connected_components
 
 BITS = 64
@@ -155,8 +155,8 @@ def link_fingerprints(prints: DataFrame, distance: int = 3) -> DataFrame:
     filed = prints.select(
         "fingerprint", F.posexplode(masks).alias("file", "mask")
     ).withColumn("pattern", F.col("fingerprint").bitwiseAND(F.col("mask")))
-    again = filed.groupBy("file", "pattern").agg(F.count("*").alias("n")).where("n > 1")
-    shared = filed.join(again.drop("n"), ["file", "pattern"]).select("file", "pattern", "fingerprint")
+    again = filed.groupBy("file", "pattern").agg(F.count("*").alias("n")).where("n > 1").drop("n")
+    shared = filed.join(counted(again, "shared_patterns"), ["file", "pattern"]).select("file", "pattern", "fingerprint")
 
     def search(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         codes = rows["fingerprint"].to_numpy(np.int64).view(np.uint64)

@@ -21,7 +21,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellwatch.llm.common import materialise
+from cellwatch.llm.common import counted, materialise
 from cellwatch.session import job_dir
 
 # Payload bytes after which a task starts another archive.
@@ -164,13 +164,14 @@ def find_revisits(written: DataFrame, least_bytes: int = REVISIT_BYTES) -> DataF
 
     Payloads under ``least_bytes`` never refer to others.
     """
-    first = (
+    copied = (
         written.where(F.col("payload_bytes") >= least_bytes)
         .groupBy("payload_digest")
         .agg(F.min("page_id").alias("first"), F.count("*").alias("n"))
         .where("n > 1")
         .drop("n")
     )
+    first = counted(copied, "copied_payloads")
     own = F.col("page_id").eqNullSafe(F.col("first"))
     return (
         written.join(first, "payload_digest", "left")
