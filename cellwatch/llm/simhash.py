@@ -165,7 +165,10 @@ def link_fingerprints(prints: DataFrame, distance: int = 3) -> DataFrame:
         signed = codes.view(np.int64)
         return pd.DataFrame({"a": signed[members], "b": signed[roots]})
 
-    return shared.groupBy("file", "pattern").applyInPandas(search, "a long, b long")
+    # The rows are few bytes but much work, so their number of tasks is set here.
+    tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = shared.repartition(tasks, "file", "pattern")
+    return dealt.groupBy("file", "pattern").applyInPandas(search, "a long, b long")
 
 
 def near_duplicates(
