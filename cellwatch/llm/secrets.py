@@ -93,7 +93,9 @@ def transitions(value: Column) -> Column:
             (place(i) >= 0) & (place(i + 1) >= 0), place(i) * len(ALPHABET) + place(i + 1)
         ),
     )
-    return F.array_compact(F.when(F.length(value) > 1, pairs))
+    return F.array_compact(
+        F.when(F.length(value) > 1, pairs).otherwise(F.array().cast("array<int>"))
+    )
 
 
 def train(docs: DataFrame, text: str = "text") -> np.ndarray:
