@@ -6,19 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def mean(col: str, decimal_scale: int | None = None) -> Column:
-    """Arithmetic mean of a column, NULLs ignored.
-
-    Readings are fixed-point values (two decimals). With ``decimal_scale``
-    each value is read as a decimal with that many places and summed
-    exactly; only the final division is floating point, so the mean does
-    not depend on the order in which partitions are summed. Both forms aggregate
-    partially before the shuffle.
-    """
-    if decimal_scale is None:
-        return F.avg(col)
-    exact_sum = F.sum(F.col(col).cast(f"decimal({16 + decimal_scale},{decimal_scale})"))
-    return exact_sum.cast("double") / F.count(col)
+def mean(col: str) -> Column:
+    """Arithmetic mean of the stored values, NULLs ignored."""
+    return F.avg(col)
 
 
 def share(flag: str) -> Column:

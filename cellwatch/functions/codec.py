@@ -18,15 +18,34 @@ def bytes_to_string(col: Column | str) -> Column:
     return F.col(col).cast("string") if isinstance(col, str) else col.cast("string")
 
 
+# A member's name outside of other strings (there its quote is escaped), and its values.
+STRING = r'"(?:[^"\\]|\\.)*+"'
+NUMBER = r"(-?[0-9][0-9.eE+-]*)"
+
+
+def _member(names: list[str]) -> str:
+    return rf'(?<!\\)"({"|".join(names)})"\s*:\s*'
+
+
 def json_parse(col: Column | str, schema: T.StructType) -> Column:
     """Permissive typed parse of one JSON object per value.
 
     Field names match exactly; unknown fields are ignored and missing ones
-    are NULL. A JSON string in a double field makes only that field NULL, a
-    bare NaN gives NaN, and malformed JSON or a NULL value gives a struct of
-    NULLs.
+    are NULL. A JSON string in a double field makes only that field NULL, even
+    "NaN"; a bare NaN gives NaN. A number in a string field gives its text as
+    written. Malformed JSON, text after the object or a NULL value gives NULLs.
     """
-    return F.from_json(col, schema)
+    text = F.col(col) if isinstance(col, str) else col
+    doubles = [f.name for f in schema if isinstance(f.dataType, T.DoubleType)]
+    strings = [f.name for f in schema if isinstance(f.dataType, T.StringType)]
+    typed = text
+    if doubles:
+        typed = F.regexp_replace(typed, _member(doubles) + STRING, '"$1":null')
+    if strings:
+        typed = F.regexp_replace(typed, _member(strings) + NUMBER, '"$1":"$2"')
+    # As the only element of an array, an object must not be followed by anything.
+    alone = F.size(F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>")) == 1
+    return F.from_json(F.when(alone & text.rlike(r"\}\s*$"), typed), schema)
 
 
 def null_if_nan(col: Column) -> Column:

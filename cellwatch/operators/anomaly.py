@@ -51,15 +51,14 @@ def anomalies(
 def network_health(
     silver: DataFrame,
     window: str = DAY,
-    decimal_scale: int | None = None,
     signal_threshold: float = WEAK_SIGNAL_DBM,
     drop_threshold: float = HIGH_DROP_RATE,
 ) -> DataFrame:
     """Per region and window: mean signal, mean drop rate, anomaly share."""
     flagged = anomaly_flags(silver, signal_threshold, drop_threshold)
     agg = flagged.groupBy(F.window("Timestamp", window).alias("window"), "Region").agg(
-        mean("SignalStrength", decimal_scale).alias("AvgSignalStrength"),
-        mean("CallDropRate", decimal_scale).alias("AvgCallDropRate"),
+        mean("SignalStrength").alias("AvgSignalStrength"),
+        mean("CallDropRate").alias("AvgCallDropRate"),
         share("IsAnomaly").alias("AnomalyShare"),
     )
     return flatten_window(agg)
@@ -67,7 +66,6 @@ def network_health(
 
 def device_health(
     silver: DataFrame,
-    decimal_scale: int | None = None,
     signal_threshold: float = WEAK_SIGNAL_DBM,
     drop_threshold: float = HIGH_DROP_RATE,
 ) -> DataFrame:
@@ -79,8 +77,8 @@ def device_health(
     flagged = anomaly_flags(silver, signal_threshold, drop_threshold)
     return flagged.groupBy("DeviceID").agg(
         F.count(F.lit(1)).alias("Readings"),
-        mean("SignalStrength", decimal_scale).alias("AvgSignalStrength"),
-        mean("CallDropRate", decimal_scale).alias("AvgCallDropRate"),
+        mean("SignalStrength").alias("AvgSignalStrength"),
+        mean("CallDropRate").alias("AvgCallDropRate"),
         share("IsAnomaly").alias("AnomalyShare"),
     )
 
@@ -119,7 +117,7 @@ def outage_windows(
 
 
 def geo_coverage(
-    geo: DataFrame, decimal_scale: int | None = None, signal_threshold: float = WEAK_SIGNAL_DBM
+    geo: DataFrame, signal_threshold: float = WEAK_SIGNAL_DBM
 ) -> DataFrame:
     """Per city of the geo table: readings, readings with usable coordinates,
     mean signal and share of weak-signal readings.
@@ -135,6 +133,6 @@ def geo_coverage(
     return geo.withColumn("_sig", signal).groupBy("City").agg(
         F.count(F.lit(1)).alias("Readings"),
         F.sum(F.coalesce(usable, F.lit(False)).cast("long")).alias("Located"),
-        mean("_sig", decimal_scale).alias("AvgSignalStrength"),
+        mean("_sig").alias("AvgSignalStrength"),
         (F.sum((F.col("_sig") < F.lit(signal_threshold)).cast("long")) / F.count("_sig")).alias("WeakShare"),
     )

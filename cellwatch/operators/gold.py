@@ -41,7 +41,7 @@ def flatten_window(df: DataFrame, column: str = "window") -> DataFrame:
 
 
 def daily_signal_trend(
-    silver: DataFrame, decimal_scale: int | None = None, window: str = DAY
+    silver: DataFrame, window: str = DAY
 ) -> DataFrame:
     """Mean signal per customer per UTC day, ordered by day on a batch.
 
@@ -50,32 +50,32 @@ def daily_signal_trend(
     so a reading of any age still updates its day.
     """
     agg = silver.groupBy(F.window("Timestamp", window).alias("window"), "CustomerID").agg(
-        mean("SignalStrength", decimal_scale).alias("AvgSignalStrength")
+        mean("SignalStrength").alias("AvgSignalStrength")
     )
     out = flatten_window(agg)
     return out if silver.isStreaming else out.orderBy("window_start")
 
 
-def drop_rate_by_customer(silver: DataFrame, decimal_scale: int | None = None) -> DataFrame:
+def drop_rate_by_customer(silver: DataFrame) -> DataFrame:
     """Mean call drop rate per customer."""
     return silver.groupBy("CustomerID").agg(
-        mean("CallDropRate", decimal_scale).alias("AvgCallDropRate")
+        mean("CallDropRate").alias("AvgCallDropRate")
     )
 
 
-def monthly_speed(silver: DataFrame, decimal_scale: int | None = None) -> DataFrame:
+def monthly_speed(silver: DataFrame) -> DataFrame:
     """Mean transfer speed per calendar month (``yyyy-MM``) and customer."""
     return (
         silver.withColumn("Month", month_key("Timestamp"))
         .groupBy("Month", "CustomerID")
-        .agg(mean("DataTransferSpeed", decimal_scale).alias("AvgDataTransferSpeed"))
+        .agg(mean("DataTransferSpeed").alias("AvgDataTransferSpeed"))
     )
 
 
-def signal_by_region(silver: DataFrame, decimal_scale: int | None = None) -> DataFrame:
+def signal_by_region(silver: DataFrame) -> DataFrame:
     """Mean signal per region as stored; coordinates are not used."""
     return silver.groupBy("Region").agg(
-        mean("SignalStrength", decimal_scale).alias("AvgSignalStrength")
+        mean("SignalStrength").alias("AvgSignalStrength")
     )
 
 
@@ -84,11 +84,11 @@ def complaint_distribution(silver: DataFrame) -> DataFrame:
     return silver.groupBy("ComplaintType").agg(F.count(F.lit(1)).alias("ComplaintCount"))
 
 
-def satisfaction_vs_drop(silver: DataFrame, decimal_scale: int | None = None) -> DataFrame:
+def satisfaction_vs_drop(silver: DataFrame) -> DataFrame:
     """Per customer, mean drop rate beside mean satisfaction (no correlation)."""
     return silver.groupBy("CustomerID").agg(
-        mean("CallDropRate", decimal_scale).alias("AvgCallDropRate"),
-        mean("CustomerSatisfaction", decimal_scale).alias("AvgCustomerSatisfaction"),
+        mean("CallDropRate").alias("AvgCallDropRate"),
+        mean("CustomerSatisfaction").alias("AvgCustomerSatisfaction"),
     )
 
 

@@ -78,7 +78,6 @@ def dim_complaints(silver: DataFrame, watermark: str | None = None) -> DataFrame
 
 def fact_metrics(
     silver: DataFrame,
-    decimal_scale: int | None = None,
     repartition_by: list[str] | None = None,
 ) -> DataFrame:
     """Per (CustomerID, DeviceID, ComplaintID): three means and a row count.
@@ -91,9 +90,9 @@ def fact_metrics(
     """
     df = silver.repartition(*repartition_by) if repartition_by else silver
     return df.groupBy(*FACT_KEY).agg(
-        mean("SignalStrength", decimal_scale).alias("AvgSignalStrength"),
-        mean("CallDropRate", decimal_scale).alias("AvgCallDropRate"),
-        mean("DataTransferSpeed", decimal_scale).alias("AvgDataTransferSpeed"),
+        mean("SignalStrength").alias("AvgSignalStrength"),
+        mean("CallDropRate").alias("AvgCallDropRate"),
+        mean("DataTransferSpeed").alias("AvgDataTransferSpeed"),
         F.count("ComplaintType").alias("TotalComplaints"),
     )
 

@@ -9,9 +9,6 @@ from cellwatch.schemas import LEGACY_READING_SCHEMA, READING_SCHEMA
 from cellwatch.session import apply_job_conf
 from cellwatch.sources.tables import table_path, table_scan
 
-# Readings carry two decimals, so sums at this scale are exact.
-READING_DECIMALS = 2
-
 
 def bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The landed bronze readings."""
@@ -58,5 +55,5 @@ SILVER_SQL = silver_sql("bronze_readings")
 
 
 def mean_sql(column: str) -> str:
-    """DuckDB form of the exact two-decimal mean."""
-    return f"CAST(SUM(CAST({column} AS DECIMAL(18,2))) AS DOUBLE) / COUNT({column})"
+    """DuckDB form of the arithmetic mean."""
+    return f"AVG({column})"

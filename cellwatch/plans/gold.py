@@ -5,27 +5,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cellwatch.operators import anomaly, gold, quality
-from cellwatch.plans.common import READING_DECIMALS, SILVER_SQL, mean_sql, silver
+from cellwatch.plans.common import SILVER_SQL, mean_sql, silver
 
 
 def daily_signal_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean signal per customer per UTC day, ordered by day."""
-    return gold.daily_signal_trend(silver(spark, tables_dir), READING_DECIMALS)
+    return gold.daily_signal_trend(silver(spark, tables_dir))
 
 
 def drop_rate_by_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean call drop rate per customer."""
-    return gold.drop_rate_by_customer(silver(spark, tables_dir), READING_DECIMALS)
+    return gold.drop_rate_by_customer(silver(spark, tables_dir))
 
 
 def monthly_speed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean transfer speed per customer per month."""
-    return gold.monthly_speed(silver(spark, tables_dir), READING_DECIMALS)
+    return gold.monthly_speed(silver(spark, tables_dir))
 
 
 def signal_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean signal per region as stored."""
-    return gold.signal_by_region(silver(spark, tables_dir), READING_DECIMALS)
+    return gold.signal_by_region(silver(spark, tables_dir))
 
 
 def complaint_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -35,7 +35,7 @@ def complaint_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def satisfaction_vs_drop(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per customer: mean drop rate and mean satisfaction."""
-    return gold.satisfaction_vs_drop(silver(spark, tables_dir), READING_DECIMALS)
+    return gold.satisfaction_vs_drop(silver(spark, tables_dir))
 
 
 def table_shape(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -55,12 +55,12 @@ def anomaly_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def network_health(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per region and UTC day: mean signal, mean drop rate, anomaly share."""
-    return anomaly.network_health(silver(spark, tables_dir), decimal_scale=READING_DECIMALS)
+    return anomaly.network_health(silver(spark, tables_dir))
 
 
 def device_health(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per device: readings, mean signal, mean drop rate and anomaly share."""
-    return anomaly.device_health(silver(spark, tables_dir), decimal_scale=READING_DECIMALS)
+    return anomaly.device_health(silver(spark, tables_dir))
 
 
 def outage_windows(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellwatch.operators import anomaly
+from cellwatch.operators import anomaly, star
 from cellwatch.operators.decode import (
     decode_payload,
     distinct_hub_messages,
@@ -21,8 +21,8 @@ from cellwatch.operators.decode import (
     geo_decode,
     select_topic,
 )
-from cellwatch.operators.quality import silver_clean
-from cellwatch.plans.common import READING_DECIMALS, SILVER_SQL, bronze, legacy_bronze, silver_sql
+from cellwatch.operators.quality import silver_clean, silver_clean_variant
+from cellwatch.plans.common import SILVER_SQL, bronze, legacy_bronze, silver_sql
 from cellwatch.plans.gold import NETWORK_HEALTH_SQL
 from cellwatch.plans.star import fact_metrics_sql
 from cellwatch.schemas import (
@@ -35,7 +35,7 @@ from cellwatch.schemas import (
 from cellwatch.session import apply_job_conf, job_dir
 from cellwatch.sinks.stream import append_sink, run_to_end
 from cellwatch.sinks.topic import publish_frame, write_file_topic
-from cellwatch.sources.tables import table_path, table_scan, table_stream
+from cellwatch.sources.tables import read_if_exists, table_path, table_scan, table_stream
 from cellwatch.sources.topic import file_hub_stream, file_topic_stream
 from cellwatch.streaming import flow as layers
 from cellwatch.streaming.tables import StreamTable, TableSpec
@@ -53,7 +53,7 @@ def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _flow(spark: SparkSession, job: str, **kw) -> layers.LayeredFlow:
     apply_job_conf(spark)
-    return layers.LayeredFlow(spark, job_dir(spark, job), decimal_scale=READING_DECIMALS, **kw)
+    return layers.LayeredFlow(spark, job_dir(spark, job), **kw)
 
 
 def bronze_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -104,9 +104,8 @@ def replay_topic(
     schema = "partition int, offset bigint, " + ", ".join(
         f"{f.name} {f.dataType.simpleString()}" for f in READING_SCHEMA
     ) + ", run_id string"
-    try:
-        out = table_scan(spark, table.path, schema)
-    except Exception:
+    out = read_if_exists(lambda: table_scan(spark, table.path, schema))
+    if out is None:
         out = spark.createDataFrame([], schema)
     return out.filter(F.col("run_id") == run_id).drop("run_id")
 
@@ -130,8 +129,10 @@ def refresh_bronze(flow: layers.LayeredFlow, messages: DataFrame) -> DataFrame:
 
 
 def full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rebuild bronze from the whole topic after dropping table and checkpoint."""
-    return refresh_bronze(_flow(spark, "full_refresh"), _messages(spark, tables_dir))
+    """Ingest the topic, then drop bronze with its checkpoint and rebuild it from the start."""
+    flow = _flow(spark, "full_refresh")
+    flow.start_bronze(_messages(spark, tables_dir))
+    return refresh_bronze(flow, _messages(spark, tables_dir))
 
 
 def layered_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -148,6 +149,92 @@ def silver_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return silver_clean(bronze)
 
 
+def keep_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append cleaned readings to the silver table, failures of each rule observed per batch."""
+    f = _flow(spark, "silver")
+    bronze = table_stream(spark, table_path(tables_dir, "bronze_readings"), READING_SCHEMA, landed_file=True)
+    f.start_append(layers.SILVER, f.clean(bronze))
+    return f.read_append(layers.SILVER, None)
+
+
+def keep_silver_variant(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append legacy readings that pass the variant rules to a silver table; NULLs stay."""
+    apply_job_conf(spark)
+    f = _flow(spark, "silver_variant")
+    legacy = table_stream(
+        spark, table_path(tables_dir, "legacy_readings"), LEGACY_READING_SCHEMA, landed_file=True
+    )
+    f.start_append(layers.SILVER, silver_clean_variant(legacy))
+    return f.read_append(layers.SILVER, None)
+
+
+def _keep_dimension(spark: SparkSession, tables_dir: str, spec: TableSpec, dimension) -> DataFrame:
+    f = _flow(spark, spec.name)
+    f.start_append(spec, dimension(silver_stream(spark, tables_dir)))
+    return f.read_append(spec, None)
+
+
+def keep_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append new (customer, satisfaction) pairs to the customer dimension."""
+    return _keep_dimension(spark, tables_dir, layers.DIM_CUSTOMERS, star.dim_customers)
+
+
+def keep_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append new (device, region) pairs to the device dimension."""
+    return _keep_dimension(spark, tables_dir, layers.DIM_DEVICES, star.dim_devices)
+
+
+def keep_complaints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append new (complaint, type, time) triples to the complaint dimension."""
+    return _keep_dimension(spark, tables_dir, layers.DIM_COMPLAINTS, star.dim_complaints)
+
+
+def keep_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replace the fact table on every trigger with the means over all silver readings."""
+    f = _flow(spark, "fact_metrics")
+    f.start_fact(silver_stream(spark, tables_dir))
+    return f.read_snapshot(layers.FACT)
+
+
+def _keep_gold(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Replace one gold table on every trigger and read it back."""
+    tables = {spec.name: (spec, gold) for spec, gold in [*layers.GOLD_TABLES, layers.SATISFACTION_VS_DROP]}
+    spec, aggregate = tables[name]
+    f = _flow(spark, name)
+    f.start_snapshot(spec, aggregate(silver_stream(spark, tables_dir)))
+    return f.read_snapshot(spec)
+
+
+def keep_signal_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold table of the mean signal per customer and day, in order of days."""
+    return _keep_gold(spark, tables_dir, "daily_signal_trend").orderBy("window_start", "CustomerID")
+
+
+def keep_drop_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold table of the mean call drop rate per customer."""
+    return _keep_gold(spark, tables_dir, "drop_rate_by_customer")
+
+
+def keep_monthly_speed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold table of the mean speed per customer and month."""
+    return _keep_gold(spark, tables_dir, "monthly_speed")
+
+
+def keep_region_signal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold table of the mean signal per region."""
+    return _keep_gold(spark, tables_dir, "signal_by_region")
+
+
+def keep_complaint_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold table of the readings per complaint type."""
+    return _keep_gold(spark, tables_dir, "complaint_distribution")
+
+
+def keep_satisfaction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold table of mean drop rate beside mean satisfaction per customer."""
+    return _keep_gold(spark, tables_dir, "satisfaction_vs_drop")
+
+
 def anomaly_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append anomalous silver readings to the anomalies table, with checkpoint."""
     f = _flow(spark, "anomaly_stream")
@@ -172,7 +259,7 @@ def gold_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     f.start_append(silver, silver_stream(spark, tables_dir))
     f.start_gold(with_satisfaction=True)
     rows = []
-    for spec, _, _ in layers.GOLD_TABLES + [layers.SATISFACTION_VS_DROP]:
+    for spec, _ in layers.GOLD_TABLES + [layers.SATISFACTION_VS_DROP]:
         meta = f.table(spec).metadata()
         rows.append((spec.name, meta["tier"], meta["comment"], f.read_snapshot(spec).count()))
     return spark.createDataFrame(rows, "table string, tier string, comment string, rows bigint")
@@ -192,7 +279,7 @@ def stream_fact(
     """
     apply_job_conf(spark)
     f = layers.LayeredFlow(
-        spark, root, decimal_scale=READING_DECIMALS, max_files_per_trigger=max_files_per_trigger
+        spark, root, max_files_per_trigger=max_files_per_trigger
     )
     f.start_fact(f.silver_table_stream(silver_path))
     return f.read_snapshot(layers.FACT)
@@ -216,13 +303,15 @@ def schema_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merge_readings(spark, bronze(spark, tables_dir), legacy_bronze(spark, tables_dir), path)
 
 
-def topic_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Publish every bronze reading as a JSON message without a key.
+def topic_publish(
+    spark: SparkSession, tables_dir: str, topic: str = "telemetry.readings.out"
+) -> DataFrame:
+    """Publish every bronze reading to ``topic`` as a JSON message without a key.
 
     Without a broker the messages go to a file-backed topic; with one, use
     ``sinks.topic.publish`` with the broker and topic.
     """
-    path = f"{job_dir(spark, 'topic_publish')}/telemetry.readings.out"
+    path = f"{job_dir(spark, 'topic_publish')}/{topic}"
     write_file_topic(publish_frame(bronze(spark, tables_dir)), path)
     return table_scan(spark, path).select("key", F.col("value").cast("string").alias("value"))
 
@@ -294,7 +383,7 @@ LAYERED_REFRESH_SQL = fact_metrics_sql(silver_sql(f"({BRONZE_INGEST_SQL})"))
 
 def geo_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per city of the ingested geo table: readings, located readings, mean signal, weak share."""
-    return anomaly.geo_coverage(geo_ingest(spark, tables_dir), READING_DECIMALS)
+    return anomaly.geo_coverage(geo_ingest(spark, tables_dir))
 
 
 GEO_COVERAGE_SQL = f"""

@@ -25,7 +25,7 @@ from cellwatch.ml import evaluate, features, forest, split
 from cellwatch.ml import smote as oversampling
 from cellwatch.operators.quality import drop_null_any
 from cellwatch.plans.common import SILVER_SQL, silver
-from cellwatch.session import job_dir
+from cellwatch.session import job_dir, shared_dir
 
 SEED = 123
 TRAIN_CAP = 500
@@ -111,6 +111,10 @@ def limit_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return split.limit_rows(train, VALUE_COLUMNS, TRAIN_CAP, seed=SEED)
 
 
+# Partitions of the capped training side.
+TRAIN_PARTITIONS = 8
+
+
 @dataclass
 class Prepared:
     encoding: PipelineModel
@@ -122,15 +126,15 @@ def prepare(spark: SparkSession, tables_dir: str) -> Prepared:
     """SMOTE over all rows, the seeded split, and the capped training side (as vectors)."""
     model, enc = encoded(spark, tables_dir)
     assembled = enc.select("label", vector_to_array("features").alias("features"))
-    balanced = oversampling.smote(assembled, k=5, seed=SEED).drop("synthetic")
+    balanced = oversampling.smote(assembled, k=5, seed=SEED)
     train, test = split.train_test_split(balanced, VALUE_COLUMNS, seed=SEED)
     capped = split.limit_rows(train, VALUE_COLUMNS, TRAIN_CAP, seed=SEED)
     vec = array_to_vector("features").alias("features")
     # The capped side is at most TRAIN_CAP rows; spreading it over the task
     # slots lets each tree level's tasks run side by side.
-    slots = max(1, spark.sparkContext.defaultParallelism)
-    train_v = capped.select("label", vec).repartition(slots).checkpoint(eager=True).cache()
-    test_v = test.select("label", vec).checkpoint(eager=True)
+    # Their number is fixed, so that the forest doesn't depend on the cluster.
+    train_v = capped.select("label", vec).repartition(TRAIN_PARTITIONS).checkpoint(eager=True).cache()
+    test_v = test.select("label", vec, "synthetic").checkpoint(eager=True)
     return Prepared(model, train_v, test_v)
 
 
@@ -183,8 +187,11 @@ def _named_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def predict(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Test rows scored by the tuned forest, with true and predicted type names."""
-    return _named_predictions(spark, tables_dir).select(
+    """Test readings scored by the tuned forest, with true and predicted type names.
+
+    Rows that oversampling made up are left out.
+    """
+    return _named_predictions(spark, tables_dir).where(~F.col("synthetic")).select(
         "label", "prediction", "ComplaintType", "predicted_type"
     )
 
@@ -217,7 +224,7 @@ def confusion_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def classifier_report(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
-    """Train and evaluate once; write the matrix, importances and run log under ``out_dir``."""
+    """Train and evaluate once; write the matrix and importances under ``out_dir``; log the run."""
     p = prepared(spark, tables_dir)
     cv = tuned(spark, tables_dir)
     named = _named_predictions(spark, tables_dir)
@@ -227,7 +234,7 @@ def classifier_report(spark: SparkSession, tables_dir: str, out_dir: str) -> Dat
         f"{out_dir}/confusion_matrix"
     )
     forest.importances(spark, cv.bestModel).write.parquet(f"{out_dir}/feature_importance")
-    append_tuning_log(results, float(acc["accuracy"]), f"{out_dir}/tuning_log")
+    append_tuning_log(results, float(acc["accuracy"]), run_log(spark))
     best = results.filter("best").first()
     row = (
         float(acc["accuracy"]), int(acc["rows"]), int(p.train.count()),
@@ -245,6 +252,11 @@ def complaint_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     return classifier_report(spark, tables_dir, job_dir(spark, "complaint_classifier"))
 
 
+def run_log(spark: SparkSession) -> str:
+    """The one log that all training runs append to."""
+    return f"{shared_dir(spark)}/training_runs"
+
+
 def append_tuning_log(results: DataFrame, test_accuracy: float, log_path: str) -> None:
     """Append one row per grid setting of a run; the best row carries the test accuracy."""
     run_id = uuid.uuid4().hex
@@ -255,10 +267,9 @@ def append_tuning_log(results: DataFrame, test_accuracy: float, log_path: str) -
 
 
 def tuning_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run the classifier and return the persistent run log it appends to."""
-    out = job_dir(spark, "tuning_log")
-    classifier_report(spark, tables_dir, out)
-    return spark.read.parquet(f"{out}/tuning_log")
+    """Run the classifier and return the run log, earlier runs included."""
+    classifier_report(spark, tables_dir, job_dir(spark, "tuning_log"))
+    return spark.read.parquet(run_log(spark))
 
 
 _FEATURES_SQL = f"""

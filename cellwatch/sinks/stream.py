@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from cellwatch.sources.tables import read_if_exists
+
 AVAILABLE_NOW = "available_now"
 
 
@@ -60,10 +62,9 @@ def _commit_log(path: str) -> str:
 
 def committed_batches(spark: SparkSession, path: str) -> DataFrame | None:
     """The commit log of a snapshot table, or None before its first batch."""
-    try:
-        return spark.read.schema("batch_id long, folder string").json(_commit_log(path))
-    except Exception:
-        return None
+    return read_if_exists(
+        lambda: spark.read.schema("batch_id long, folder string").json(_commit_log(path))
+    )
 
 
 def snapshot_sink(

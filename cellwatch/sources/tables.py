@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -61,3 +64,16 @@ def sql_scan(spark: SparkSession, sql: str, views: dict[str, DataFrame]) -> Data
     for name, df in views.items():
         df.createOrReplaceTempView(name)
     return spark.sql(sql)
+
+
+def read_if_exists(load: Callable[[], DataFrame]) -> DataFrame | None:
+    """The table that ``load`` reads, or None if its path doesn't exist.
+
+    Any other error is raised: a table that cannot be read is not an empty one.
+    """
+    try:
+        return load()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None

@@ -65,23 +65,22 @@ NETWORK_HEALTH = TableSpec(
     "Per region and day: mean signal, mean drop rate and share of anomalous readings.",
 )
 
-# The gold layer: table, aggregate over silver, and whether it takes a decimal scale.
+# The gold layer: table and aggregate over silver.
 GOLD_TABLES = [
     (TableSpec("daily_signal_trend", "gold", "Signal strength trend per customer and day."),
-     gold.daily_signal_trend, True),
+     gold.daily_signal_trend),
     (TableSpec("drop_rate_by_customer", "gold", "Average call drop rate per customer."),
-     gold.drop_rate_by_customer, True),
+     gold.drop_rate_by_customer),
     (TableSpec("monthly_speed", "gold", "Average data transfer speed per customer and month."),
-     gold.monthly_speed, True),
+     gold.monthly_speed),
     (TableSpec("signal_by_region", "gold", "Average signal strength per region, for the heat map."),
-     gold.signal_by_region, True),
+     gold.signal_by_region),
     (TableSpec("complaint_distribution", "gold", "Number of readings per complaint type."),
-     gold.complaint_distribution, False),
+     gold.complaint_distribution),
 ]
 SATISFACTION_VS_DROP = (
     TableSpec("satisfaction_vs_drop", "gold", "Average drop rate beside average satisfaction per customer."),
     gold.satisfaction_vs_drop,
-    True,
 )
 
 
@@ -93,7 +92,6 @@ class LayeredFlow:
         spark: SparkSession,
         root: str,
         trigger: str | None = AVAILABLE_NOW,
-        decimal_scale: int | None = None,
         rules=MAIN_RULES,
         topic: str | None = READINGS_TOPIC,
         reading_schema=READING_SCHEMA,
@@ -103,7 +101,6 @@ class LayeredFlow:
         self.spark = spark
         self.root = root.rstrip("/")
         self.trigger = trigger
-        self.decimal_scale = decimal_scale
         self.rules = rules
         self.topic = topic
         self.reading_schema = reading_schema
@@ -138,6 +135,10 @@ class LayeredFlow:
         """Bronze read incrementally and cleaned; rule failures are observed per batch."""
         bronze = table_stream(self.spark, self.table(bronze_spec).path, self.reading_schema,
                               self.max_files)
+        return self.clean(bronze)
+
+    def clean(self, bronze: DataFrame) -> DataFrame:
+        """Silver rows of a bronze stream, failures of each rule observed per batch."""
         parsed = observe_rule_failures(with_parsed_time(bronze), "silver_rule_failures", self.rules)
         return expect_or_drop(drop_null_subset(parsed), self.rules)
 
@@ -174,15 +175,14 @@ class LayeredFlow:
 
     def start_fact(self, silver: DataFrame | None = None) -> StreamingQuery:
         s = silver if silver is not None else self.silver_table_stream()
-        return self.start_snapshot(FACT, star.fact_metrics(s, self.decimal_scale))
+        return self.start_snapshot(FACT, star.fact_metrics(s))
 
     def start_gold(self, with_satisfaction: bool = False) -> list[StreamingQuery]:
         tables = GOLD_TABLES + ([SATISFACTION_VS_DROP] if with_satisfaction else [])
         out = []
-        for spec, fn, scaled in tables:
+        for spec, fn in tables:
             s = self.silver_table_stream()
-            agg = fn(s, self.decimal_scale) if scaled else fn(s)
-            out.append(self.start_snapshot(spec, agg))
+            out.append(self.start_snapshot(spec, fn(s)))
         return out
 
     def start_anomalies(self, silver: DataFrame | None = None) -> StreamingQuery:
@@ -196,7 +196,7 @@ class LayeredFlow:
     ) -> StreamingQuery:
         s = silver if silver is not None else self.silver_table_stream()
         return self.start_snapshot(
-            NETWORK_HEALTH, network_health(s, decimal_scale=self.decimal_scale), on_snapshot
+            NETWORK_HEALTH, network_health(s), on_snapshot
         )
 
     # whole flows ------------------------------------------------------------
@@ -207,13 +207,6 @@ class LayeredFlow:
         queries.append(self.start_fact())
         return queries
 
-    def run_gold(self, messages: DataFrame | None = None, with_satisfaction: bool = False):
-        """Optionally ingest, then keep the gold tables current from silver."""
-        queries = []
-        if messages is not None:
-            queries += [self.start_bronze(messages), self.start_silver()]
-        return queries + self.start_gold(with_satisfaction)
-
     # reading ----------------------------------------------------------------
     def read_append(self, spec: TableSpec, schema) -> DataFrame:
         return table_scan(self.spark, self.table(spec).path, schema)

@@ -3,8 +3,8 @@
 A table lives under ``<root>/<name>``. Its data and checkpoint belong to a
 generation; dropping the table retires the generation, and the next run
 starts a fresh one with an empty checkpoint, so data and progress are
-always reset together. Retired generations stay on storage untouched until
-an operator purges them; cellwatch never deletes a folder it was handed.
+always reset together. Dropping deletes a generation that the same process
+created; older ones stay on storage until an operator purges them.
 """
 
 from __future__ import annotations
@@ -16,6 +16,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellwatch.sources.tables import read_if_exists
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -26,6 +28,9 @@ class TableSpec:
     comment: str
 
 
+# Generation folders created by this process; only these are ever deleted.
+_CREATED: set[str] = set()
+
 _GEN_SCHEMA = "seq long, generation string, state string"
 
 
@@ -43,10 +48,9 @@ class StreamTable:
         return f"{self.root}/{self.spec.name}"
 
     def _log(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(_GEN_SCHEMA).json(f"{self.base}/_generations")
-        except Exception:
-            return None
+        return read_if_exists(
+            lambda: self.spark.read.schema(_GEN_SCHEMA).json(f"{self.base}/_generations")
+        )
 
     def _append_log(self, generation: str, state: str) -> None:
         log = self._log()
@@ -75,6 +79,7 @@ class StreamTable:
         gen = self.current_generation()
         if gen is None:
             gen = f"gen-{uuid.uuid4().hex[:12]}"
+            _CREATED.add(f"{self.base}/{gen}")
             self._append_log(gen, "live")
             meta = {"name": self.spec.name, "tier": self.spec.tier, "comment": self.spec.comment}
             self.spark.createDataFrame([(json.dumps(meta),)], "value string").coalesce(
@@ -91,8 +96,19 @@ class StreamTable:
         gen = self.current_generation()
         if gen is not None:
             self._append_log(gen, "dropped")
+            self._delete(f"{self.base}/{gen}")
         self._live = None
 
+    def _delete(self, folder: str) -> None:
+        """Delete a generation's data and checkpoint if this process created it."""
+        if folder in _CREATED:
+            jvm = self.spark.sparkContext._jvm
+            path = jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()).delete(
+                path, True
+            )
+            _CREATED.discard(folder)
+
     @property
     def path(self) -> str:
         return f"{self.base}/{self.ensure()}/data"

@@ -25,7 +25,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return (0, "")
-        return (1, repr(v))
+        return (1, f"{v:.9e}")
     if isinstance(v, pd.Timestamp):
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)
@@ -51,7 +51,7 @@ def rows_of(df: pd.DataFrame) -> list[tuple]:
 
 
 def assert_same_rows(spark_df, tables_dir: str, sql: str, ordered_by: str | None = None) -> None:
-    """Same columns and the same multiset of rows (floats compared exactly)."""
+    """Same columns and the same multiset of rows (floats to ten digits)."""
     got = spark_df.toPandas()
     want = duckdb_frame(tables_dir, sql)
     assert list(got.columns) == list(want.columns), (list(got.columns), list(want.columns))

@@ -38,6 +38,21 @@ def test_decode_rules(spark):
     assert all(v is None for v in out[3]) and all(v is None for v in out[4])
 
 
+def test_decode_edges(spark):
+    # Made-up payloads: quoted numbers, text after the object, number text, JSON inside a string.
+    inner = r'{\"SignalStrength\": \"NaN\", \"DeviceID\": 5}'
+    texts = [
+        '{"SignalStrength": "NaN", "CallDropRate": "Infinity", "Region": 1.50}',
+        '{"DeviceID": "Device_1"} junk',
+        '{"DeviceID": "Device_1"} {"DeviceID": "Device_2"}',
+        f'{{"Region": "{inner}", "SignalStrength": -7.5, "Extra": {{"a": [1]}}}} ',
+    ]
+    out = bronze_decode(_messages(spark, texts)).collect()
+    assert (out[0].SignalStrength, out[0].CallDropRate, out[0].Region) == (None, None, "1.50")
+    assert all(v is None for v in [*out[1], *out[2]])
+    assert out[3].Region == inner.replace("\\", "") and out[3].SignalStrength == -7.5
+
+
 def test_distinct_messages_and_topic(spark):
     msgs = _messages(spark, PAYLOADS[:2]).unionByName(_messages(spark, PAYLOADS[:1]))
     msgs = msgs.unionByName(_messages(spark, PAYLOADS[:1], topic="other"))

@@ -54,13 +54,14 @@ def test_dimensions_and_fact(silver):
     assert (c.AvgSignalStrength, c.TotalComplaints) == (-80.0, 1)
 
 
-def test_decimal_mean_equals_float_mean(silver):
-    plain = {r.Region: r.AvgSignalStrength for r in gold.signal_by_region(silver).collect()}
-    exact = {r.Region: r.AvgSignalStrength for r in gold.signal_by_region(silver, 2).collect()}
-    assert plain.keys() == exact.keys()
-    for k in plain:
-        assert math.isclose(plain[k], exact[k], rel_tol=1e-12)
-    assert math.isclose(exact["East"], -320 / 3, rel_tol=1e-12)
+def test_means_keep_digits_and_large_values(spark):
+    def mean_signal(*values):
+        rows = [("d", "c", None, "East", v, 0.0, 0.0, "Other", 0.0, None) for v in values]
+        return gold.signal_by_region(frame(spark, rows)).first().AvgSignalStrength
+
+    assert mean_signal(-70.004) == -70.004
+    assert mean_signal(5.0, math.inf) == math.inf
+    assert mean_signal(1e17, 3e17) == 2e17
 
 
 def test_star_join_fans_out(silver):

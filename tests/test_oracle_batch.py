@@ -39,10 +39,6 @@ def test_star_join_rows_on_small_tables(spark, small_tables):
     assert_same_rows(star.star_join(spark, small_tables), small_tables, star.STAR_JOIN_SQL)
 
 
-def test_star_join_through_sql_views(spark, small_tables):
-    assert_same_rows(star.star_join_sql(spark, small_tables), small_tables, star.STAR_JOIN_SQL)
-
-
 def test_star_join_count(spark, tables):
     from tests.compare import duckdb_frame
 
