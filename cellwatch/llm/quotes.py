@@ -69,30 +69,27 @@ def passage_hash(body: Column) -> Column:
 def roots(links: DataFrame) -> DataFrame:
     """(thread, position, root, depth) of every link (thread, position, parent).
 
-    Every round doubles the distance that a pointer spans, so long chains take few rounds.
+    Every round doubles the distance that a pointer spans, so long chains take few
+    rounds, and pointers that have arrived take part as targets only.
     """
-    state = materialise(
-        links.select("thread", "position", F.col("parent").alias("root"), F.lit(1).alias("depth")),
-        "roots",
-    )
-    while True:
+    start = [F.col("parent").alias("root"), F.lit(1).alias("depth"), F.lit(True).alias("moving")]
+    state = materialise(links.select("thread", "position", *start), "roots")
+    while not state.where("moving").isEmpty():
         above = state.select(
             "thread",
             F.col("position").alias("root"),
             F.col("root").alias("above"),
             F.col("depth").alias("more"),
         )
-        moved = state.join(above, ["thread", "root"], "left").select(
+        moved = state.where("moving").join(above, ["thread", "root"], "left").select(
             "thread",
             "position",
             F.coalesce("above", "root").alias("root"),
             (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
-            F.col("above").isNotNull().alias("moved"),
+            F.col("above").isNotNull().alias("moving"),
         )
-        step = materialise(moved, "roots")
-        state = step.drop("moved")
-        if step.where("moved").isEmpty():
-            return state
+        state = materialise(state.where("NOT moving").unionByName(moved), "roots")
+    return state.drop("moving")
 
 
 def link_quotes(
