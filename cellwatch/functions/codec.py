@@ -48,6 +48,14 @@ def json_parse(col: Column | str, schema: T.StructType) -> Column:
     return F.from_json(F.when(alone & text.rlike(r"\}\s*$"), typed), schema)
 
 
+def is_json_object(text: Column) -> Column:
+    """True where the text is exactly one well-formed JSON object; a bare NaN is allowed."""
+    listed = F.from_json(
+        F.concat(F.lit("["), text, F.lit("]")), "array<string>", {"allowSingleQuotes": "false"}
+    )
+    return F.is_valid_utf8(text) & text.rlike(r"(?s)^\s*\{.*\}\s*$") & (F.size(listed) == 1)
+
+
 def null_if_nan(col: Column) -> Column:
     """NULL where a double is NaN, else the value."""
     return F.nanvl(col, F.lit(None).cast("double"))

@@ -18,8 +18,6 @@ from cellwatch.operators.gold import DAY, flatten_window
 WEAK_SIGNAL_DBM = -100.0
 HIGH_DROP_RATE = 0.7
 
-FLAG_COLUMNS = ["WeakSignal", "HighDropRate", "IsAnomaly"]
-
 
 def anomaly_flags(
     silver: DataFrame,

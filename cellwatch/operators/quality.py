@@ -119,9 +119,9 @@ def present(df: DataFrame, columns: list[str]) -> Column:
     return cond
 
 
-def drop_null_subset(df: DataFrame) -> DataFrame:
-    """Drop rows missing a key, then rows missing any other field but ComplaintID."""
-    return df.filter(present(df, KEY_COLUMNS)).filter(present(df, REQUIRED_COLUMNS))
+def drop_null_subset(df: DataFrame, required: list[str] = REQUIRED_COLUMNS) -> DataFrame:
+    """Drop rows missing a key, then rows missing a required field (all but ComplaintID)."""
+    return df.filter(present(df, KEY_COLUMNS)).filter(present(df, required))
 
 
 def drop_null_any(df: DataFrame) -> DataFrame:

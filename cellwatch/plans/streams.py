@@ -21,8 +21,8 @@ from cellwatch.operators.decode import (
     geo_decode,
     select_topic,
 )
-from cellwatch.operators.quality import silver_clean, silver_clean_variant
-from cellwatch.plans.common import SILVER_SQL, bronze, legacy_bronze, silver_sql
+from cellwatch.operators.quality import VARIANT_RULES, silver_clean, silver_clean_variant
+from cellwatch.plans.common import PARSE_TIME_SQL, SILVER_SQL, bronze, legacy_bronze, silver_sql
 from cellwatch.plans.gold import NETWORK_HEALTH_SQL
 from cellwatch.plans.star import fact_metrics_sql
 from cellwatch.schemas import (
@@ -142,6 +142,38 @@ def layered_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return f.read_snapshot(layers.FACT)
 
 
+# Per gold table: its period as text, its member and its value.
+GOLD_CONTENT = {
+    "daily_signal_trend": ("date_format(window_start, 'yyyy-MM-dd')", "CustomerID", "AvgSignalStrength"),
+    "drop_rate_by_customer": ("CAST(NULL AS STRING)", "CustomerID", "AvgCallDropRate"),
+    "monthly_speed": ("Month", "CustomerID", "AvgDataTransferSpeed"),
+    "signal_by_region": ("CAST(NULL AS STRING)", "Region", "AvgSignalStrength"),
+    "complaint_distribution": ("CAST(NULL AS STRING)", "ComplaintType", "CAST(ComplaintCount AS DOUBLE)"),
+}
+
+
+def topic_to_gold(spark: SparkSession, tables_dir: str, topic: str = READINGS_TOPIC) -> DataFrame:
+    """Topic -> bronze -> silver with missing fields kept -> five gold tables, for nine-field readings.
+
+    Returns the content of all gold tables, one row per table, period and member.
+    """
+    f = _flow(
+        spark, "topic_to_gold", topic=topic, reading_schema=LEGACY_READING_SCHEMA,
+        rules=VARIANT_RULES, keep_nulls=True,
+    )
+    f.start_bronze(_messages(spark, tables_dir), BRONZE_VARIANT)
+    f.start_silver(BRONZE_VARIANT)
+    f.start_gold()
+    content = None
+    for spec, _ in layers.GOLD_TABLES:
+        period, member, value = GOLD_CONTENT[spec.name]
+        rows = f.read_snapshot(spec).selectExpr(
+            f"'{spec.name}' AS gold_table", f"{period} AS period", f"{member} AS member", f"{value} AS value"
+        )
+        content = rows if content is None else content.unionByName(rows)
+    return content
+
+
 def silver_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver of bronze_readings, read as a stream."""
     apply_job_conf(spark)
@@ -350,7 +382,7 @@ def _field_sql(json: str, name: str, kind: str) -> str:
     )
 
 
-def _decoded_sql(source: str, payload: str, fields, keep: str = "", where: str = "") -> str:
+def decoded_sql(source: str, payload: str, fields, keep: str = "", where: str = "") -> str:
     cols = ", ".join(
         f"{_field_sql('j', f.name, 'double' if f.dataType.typeName() == 'double' else 'string')} AS \"{f.name}\""
         for f in fields
@@ -365,18 +397,31 @@ SELECT {lead}{cols} FROM (
 """
 
 
-BRONZE_INGEST_SQL = _decoded_sql(
+BRONZE_INGEST_SQL = decoded_sql(
     "telemetry_messages", "value", READING_SCHEMA, where="WHERE topic = 'telemetry.readings'"
 )
-BRONZE_INGEST_VARIANT_SQL = _decoded_sql(
+BRONZE_INGEST_VARIANT_SQL = decoded_sql(
     "telemetry_messages", "value", LEGACY_READING_SCHEMA, where="WHERE topic = 'telemetry.readings'"
 )
 FULL_REFRESH_SQL = BRONZE_INGEST_SQL
-TOPIC_REPLAY_SQL = _decoded_sql(
+TOPIC_REPLAY_SQL = decoded_sql(
     "telemetry_messages", "value", READING_SCHEMA, keep='"partition", "offset"',
     where="WHERE topic = 'telemetry.readings'",
 )
-GEO_INGEST_SQL = _decoded_sql("geo_messages", "body", GEO_SCHEMA)
+GEO_INGEST_SQL = decoded_sql("geo_messages", "body", GEO_SCHEMA)
+
+TOPIC_TO_GOLD_SQL = f"""
+WITH s AS (
+  SELECT * EXCLUDE "Timestamp", {PARSE_TIME_SQL} AS ts FROM ({BRONZE_INGEST_VARIANT_SQL}) b
+  WHERE SignalStrength BETWEEN 0 AND 100 AND CallDropRate BETWEEN 0 AND 10 AND DataTransferSpeed BETWEEN 5 AND 100
+)
+SELECT 'daily_signal_trend' AS gold_table, strftime(ts, '%Y-%m-%d') AS period, CustomerID AS member,
+       AVG(SignalStrength) AS "value" FROM s WHERE ts IS NOT NULL GROUP BY ALL
+UNION ALL SELECT 'drop_rate_by_customer', NULL, CustomerID, AVG(CallDropRate) FROM s GROUP BY ALL
+UNION ALL SELECT 'monthly_speed', strftime(ts, '%Y-%m'), CustomerID, AVG(DataTransferSpeed) FROM s GROUP BY ALL
+UNION ALL SELECT 'signal_by_region', NULL, Region, AVG(SignalStrength) FROM s GROUP BY ALL
+UNION ALL SELECT 'complaint_distribution', NULL, ComplaintType, CAST(COUNT(*) AS DOUBLE) FROM s GROUP BY ALL
+"""
 
 LAYERED_REFRESH_SQL = fact_metrics_sql(silver_sql(f"({BRONZE_INGEST_SQL})"))
 

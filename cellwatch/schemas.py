@@ -30,10 +30,6 @@ LEGACY_READING_SCHEMA = T.StructType(
 )
 
 READING_COLUMNS = [n for n, _ in READING_FIELDS]
-LEGACY_COLUMNS = [n for n in READING_COLUMNS if n != "ComplaintID"]
-
-# The four numeric measures of a reading.
-MEASURES = ["SignalStrength", "CallDropRate", "DataTransferSpeed", "CustomerSatisfaction"]
 
 # Silver keeps the reading columns, with Timestamp parsed to a timestamp.
 SILVER_SCHEMA = T.StructType(

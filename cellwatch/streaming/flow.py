@@ -97,6 +97,7 @@ class LayeredFlow:
         reading_schema=READING_SCHEMA,
         max_files_per_trigger: int | None = None,
         dedup_watermark: str | None = None,
+        keep_nulls: bool = False,
     ):
         self.spark = spark
         self.root = root.rstrip("/")
@@ -108,6 +109,8 @@ class LayeredFlow:
         # Optional delay bounding the state that recognises repeated messages
         # and dimension tuples; None keeps every identity (exact, unbounded).
         self.dedup_watermark = dedup_watermark
+        # Whether silver keeps rows with missing fields.
+        self.keep_nulls = keep_nulls
         self._tables: dict[str, StreamTable] = {}
 
     def table(self, spec: TableSpec) -> StreamTable:
@@ -140,11 +143,11 @@ class LayeredFlow:
     def clean(self, bronze: DataFrame) -> DataFrame:
         """Silver rows of a bronze stream, failures of each rule observed per batch."""
         parsed = observe_rule_failures(with_parsed_time(bronze), "silver_rule_failures", self.rules)
-        return expect_or_drop(drop_null_subset(parsed), self.rules)
+        return expect_or_drop(parsed if self.keep_nulls else drop_null_subset(parsed), self.rules)
 
-    def start_silver(self) -> StreamingQuery:
+    def start_silver(self, bronze_spec: TableSpec = BRONZE) -> StreamingQuery:
         t = self.table(SILVER)
-        return self._finish(append_sink(self.silver_stream(), t.path, t.checkpoint, trigger=self.trigger))
+        return self._finish(append_sink(self.silver_stream(bronze_spec), t.path, t.checkpoint, trigger=self.trigger))
 
     def silver_table_stream(self, path: str | None = None) -> DataFrame:
         """Silver read incrementally (from the flow's table, or from ``path``)."""

@@ -35,7 +35,8 @@ def _norm(v):
     if isinstance(v, (list, tuple)):
         return (1, repr([_norm(x) for x in v]))
     if hasattr(v, "tolist"):
-        return (1, repr([_norm(x) for x in v.tolist()]))
+        plain = v.tolist()
+        return (1, repr([_norm(x) for x in plain])) if isinstance(plain, list) else _norm(plain)
     if isinstance(v, bool):
         return (1, str(v))
     if isinstance(v, int):
