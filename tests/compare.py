@@ -57,6 +57,9 @@ def assert_same_rows(spark_df, tables_dir: str, sql: str, ordered_by: str | None
     want = duckdb_frame(tables_dir, sql)
     assert list(got.columns) == list(want.columns), (list(got.columns), list(want.columns))
     assert len(got) == len(want), (len(got), len(want))
+    for c in got.columns:
+        if got[c].dtype == "float64":  # also whole numbers with NULLs
+            want[c] = want[c].astype("float64")
     g, w = rows_of(got), rows_of(want)
     if g != w:
         diff = [(a, b) for a, b in zip(g, w) if a != b][:5]
