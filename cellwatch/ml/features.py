@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import StringIndexer, StringIndexerModel, VectorAssembler
+from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,17 +25,14 @@ def select_features(silver: DataFrame) -> DataFrame:
     return drop_null_any(silver).select(*PREDICTORS, TARGET)
 
 
-def indexer(input_col: str, output_col: str) -> StringIndexer:
-    """Index by descending frequency, ties in ascending value order.
+def indexer(input_cols: list[str], output_cols: list[str]) -> StringIndexer:
+    """Index by descending frequency, ties in ascending value order; one scan for all columns.
 
     Values not seen while fitting go to one extra index (the number of
     fitted values), so scoring never fails on a new category.
     """
     return StringIndexer(
-        inputCol=input_col,
-        outputCol=output_col,
-        stringOrderType="frequencyDesc",
-        handleInvalid="keep",
+        inputCols=input_cols, outputCols=output_cols, stringOrderType="frequencyDesc", handleInvalid="keep"
     )
 
 
@@ -43,8 +40,7 @@ def feature_pipeline() -> Pipeline:
     """Region and target indexing plus vector assembly, fitted as one unit."""
     return Pipeline(
         stages=[
-            indexer("Region", "RegionIndex"),
-            indexer(TARGET, "label"),
+            indexer(["Region", TARGET], ["RegionIndex", "label"]),
             VectorAssembler(inputCols=FEATURE_INPUTS, outputCol="features"),
         ]
     )
@@ -57,12 +53,7 @@ def fit_encoding(training: DataFrame) -> PipelineModel:
 
 def label_names(model: PipelineModel) -> list[str]:
     """Class names in label-index order."""
-    return list(model.stages[1].labels)
-
-
-def as_arrays(df: DataFrame, column: str = "features") -> DataFrame:
-    """Replace a vector column by ``array<double>``."""
-    return df.withColumn(column, vector_to_array(column))
+    return list(model.stages[0].labelsArray[1])
 
 
 def vector_to_columns(df: DataFrame, column: str = "features", prefix: str = "f") -> DataFrame:
@@ -73,11 +64,11 @@ def vector_to_columns(df: DataFrame, column: str = "features", prefix: str = "f"
     return df.select(*rest, *[arr[i].alias(f"{prefix}{i}") for i in range(N_FEATURES)])
 
 
-def index_frequencies(training: DataFrame, model: StringIndexerModel, column: str) -> DataFrame:
+def index_frequencies(training: DataFrame, values: list[str], column: str) -> DataFrame:
     """Per distinct value: its frequency and its fitted index."""
     spark = training.sparkSession
     labels = spark.createDataFrame(
-        [(v, float(i)) for i, v in enumerate(model.labels)], "value string, index double"
+        [(v, float(i)) for i, v in enumerate(values)], "value string, index double"
     )
     freq = training.groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("frequency"))
     return freq.join(labels, "value", "inner").select(

@@ -5,8 +5,8 @@ and vector assembly -> SMOTE -> seeded 80/20 split -> training side capped
 at 500 rows -> 3-fold grid search of a random forest -> test accuracy,
 confusion matrix, importances and a run log. Every step is a distributed
 DataFrame or MLlib operation; only model parameters and metrics reach the
-driver. One session trains once per table folder and shares the fitted
-models among the jobs that need them.
+driver. Encoding, training sets and forests are saved under the shared folder;
+jobs load those made from the same rows and train only where there are none.
 """
 
 from __future__ import annotations
@@ -15,14 +15,15 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.ml.feature import IndexToString, StringIndexer
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.tuning import CrossValidatorModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellwatch.ml import evaluate, features, forest, split
 from cellwatch.ml import smote as oversampling
+from cellwatch.ml.store import ModelStore, fingerprint
 from cellwatch.operators.quality import drop_null_any
 from cellwatch.plans.common import SILVER_SQL, silver
 from cellwatch.session import job_dir, shared_dir
@@ -73,8 +74,9 @@ def string_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per input column and value: training frequency and fitted index."""
     rows = training_rows(spark, tables_dir)
     model = features.fit_encoding(rows)
-    return features.index_frequencies(rows, model.stages[0], "Region").unionByName(
-        features.index_frequencies(rows, model.stages[1], features.TARGET)
+    regions, types = model.stages[0].labelsArray
+    return features.index_frequencies(rows, regions, "Region").unionByName(
+        features.index_frequencies(rows, types, features.TARGET)
     )
 
 
@@ -106,84 +108,107 @@ def train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def limit_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The train side capped at 500 rows by a seeded hash."""
-    train, _ = split.train_test_split(assemble_features(spark, tables_dir), VALUE_COLUMNS, seed=SEED)
-    return split.limit_rows(train, VALUE_COLUMNS, TRAIN_CAP, seed=SEED)
-
-
-# Partitions of the capped training side.
-TRAIN_PARTITIONS = 8
+    """The oversampled train side capped at 500 rows by a seeded hash."""
+    return prepared(spark, tables_dir).train.select("label", vector_to_array("features").alias("features"))
 
 
 @dataclass
 class Prepared:
+    """Encoding and training sets (features as vectors), and where their models are saved."""
+
+    store: ModelStore
+    data: str
     encoding: PipelineModel
     train: DataFrame
     test: DataFrame
 
 
-def prepare(spark: SparkSession, tables_dir: str) -> Prepared:
-    """SMOTE over all rows, the seeded split, and the capped training side (as vectors)."""
-    model, enc = encoded(spark, tables_dir)
-    assembled = enc.select("label", vector_to_array("features").alias("features"))
-    balanced = oversampling.smote(assembled, k=5, seed=SEED)
+def prepare(rows: DataFrame, folder: str) -> None:
+    """Write the encoding, the capped training side and the test side of oversampled rows."""
+    model = features.fit_encoding(rows)
+    model.save(f"{folder}/encoding")
+    assembled = model.transform(rows).select("label", vector_to_array("features").alias("features"))
+    oversampling.smote(assembled, k=5, seed=SEED).write.parquet(f"{folder}/balanced")
+    balanced = rows.sparkSession.read.parquet(f"{folder}/balanced")
     train, test = split.train_test_split(balanced, VALUE_COLUMNS, seed=SEED)
-    capped = split.limit_rows(train, VALUE_COLUMNS, TRAIN_CAP, seed=SEED)
-    vec = array_to_vector("features").alias("features")
-    # The capped side is at most TRAIN_CAP rows; spreading it over the task
-    # slots lets each tree level's tasks run side by side.
-    # Their number is fixed, so that the forest doesn't depend on the cluster.
-    train_v = capped.select("label", vec).repartition(TRAIN_PARTITIONS).checkpoint(eager=True).cache()
-    test_v = test.select("label", vec, "synthetic").checkpoint(eager=True)
-    return Prepared(model, train_v, test_v)
+    # At most TRAIN_CAP rows in one file and a fixed order, so that forests repeat exactly.
+    capped = split.limit_rows(train, VALUE_COLUMNS, TRAIN_CAP, seed=SEED).select(*VALUE_COLUMNS)
+    capped.coalesce(1).sortWithinPartitions(*VALUE_COLUMNS).write.parquet(f"{folder}/train")
+    test.write.parquet(f"{folder}/test")
 
 
-_PREPARED: dict[tuple[str, str], Prepared] = {}
-_TUNED: dict[tuple[str, str], CrossValidatorModel] = {}
+def prepared(spark: SparkSession, tables_dir: str) -> Prepared:
+    """The training sets of the current rows, saved ones if the rows are the same."""
+    rows = training_rows(spark, tables_dir)
+    store = ModelStore(spark, f"{shared_dir(spark)}/classifier")
+    data = fingerprint(rows)
+    folder = store.find("sets", data)
+    if folder is None:
+        folder = store.new_folder("sets")
+        prepare(rows, folder)
+        store.publish("sets", data, folder)
 
+    def vectors(side: str) -> DataFrame:
+        return spark.read.parquet(f"{folder}/{side}").withColumn("features", array_to_vector("features"))
 
-def _key(spark: SparkSession, tables_dir: str) -> tuple[str, str]:
-    return spark.sparkContext.applicationId, tables_dir
+    return Prepared(store, data, PipelineModel.load(f"{folder}/encoding"), vectors("train"), vectors("test"))
 
 
-def prepared(spark: SparkSession, tables_dir: str) -> Prepared:
-    key = _key(spark, tables_dir)
-    if key not in _PREPARED:
-        _PREPARED[key] = prepare(spark, tables_dir)
-    return _PREPARED[key]
+@dataclass
+class Tuned:
+    """The forest refitted with the best setting, and the score of every setting."""
+
+    forest: RandomForestClassificationModel
+    grid: DataFrame
 
 
-def tuned(spark: SparkSession, tables_dir: str) -> CrossValidatorModel:
-    key = _key(spark, tables_dir)
-    if key not in _TUNED:
-        p = prepared(spark, tables_dir)
-        par = max(1, min(8, spark.sparkContext.defaultParallelism))
-        _TUNED[key] = forest.grid_search(p.train, seed=SEED, parallelism=par)
-    return _TUNED[key]
+def tune(spark: SparkSession, sets: Prepared) -> str:
+    """Search the grid and save the refitted forest; returns its folder."""
+    folder = sets.store.new_folder("tuned")
+    parallelism = max(1, min(8, spark.sparkContext.defaultParallelism))
+    search = forest.grid_search(sets.train.cache(), seed=SEED, parallelism=parallelism)
+    search.bestModel.save(f"{folder}/forest")
+    forest.grid_results(spark, search).coalesce(1).write.parquet(f"{folder}/grid")
+    sets.store.publish("tuned", sets.data, folder)
+    return folder
+
+
+def tuned(spark: SparkSession, sets: Prepared, retrain: bool = False) -> Tuned:
+    """The saved forest for these sets; trained first if there is none or on request."""
+    folder = None if retrain else sets.store.find("tuned", sets.data)
+    folder = folder or tune(spark, sets)
+    return Tuned(RandomForestClassificationModel.load(f"{folder}/forest"), spark.read.parquet(f"{folder}/grid"))
 
 
 def random_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A 20-tree, depth-5 forest trained on the capped side, scoring every test row."""
-    p = prepared(spark, tables_dir)
-    model = forest.forest(20, 5, 32, seed=SEED).fit(p.train)
-    return model.transform(p.test).select(
+    """A 20-tree, depth-5 forest trained on the capped side and saved, scoring every test row."""
+    sets = prepared(spark, tables_dir)
+    folder = sets.store.new_folder("forest")
+    model = forest.forest(20, 5, 32, seed=SEED).fit(sets.train)
+    model.save(folder)
+    sets.store.publish("forest", sets.data, folder)
+    return model.transform(sets.test).select(
         "label", vector_to_array("features").alias("features"), "prediction"
     )
 
 
 def cv_grid_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean 3-fold accuracy of each of the 18 settings, the best marked."""
-    return forest.grid_results(spark, tuned(spark, tables_dir))
+    return tuned(spark, prepared(spark, tables_dir)).grid
+
+
+def named_predictions(sets: Prepared, model: RandomForestClassificationModel, rows: DataFrame) -> DataFrame:
+    """Score encoded rows and name their predicted types."""
+    labels = features.label_names(sets.encoding)
+    return IndexToString(inputCol="prediction", outputCol="predicted_type", labels=labels).transform(
+        model.transform(rows)
+    )
 
 
-def _named_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    p = prepared(spark, tables_dir)
-    labels = features.label_names(p.encoding)
-    scored = tuned(spark, tables_dir).bestModel.transform(p.test)
-    names = labels + ["(unseen)"]
+def _scored_test(sets: Prepared, model: RandomForestClassificationModel) -> DataFrame:
+    names = [*features.label_names(sets.encoding), "(unseen)"]
     true_name = IndexToString(inputCol="label", outputCol="ComplaintType", labels=names)
-    pred_name = IndexToString(inputCol="prediction", outputCol="predicted_type", labels=names)
-    return pred_name.transform(true_name.transform(scored))
+    return true_name.transform(named_predictions(sets, model, sets.test))
 
 
 def predict(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -191,14 +216,15 @@ def predict(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Rows that oversampling made up are left out.
     """
-    return _named_predictions(spark, tables_dir).where(~F.col("synthetic")).select(
+    sets = prepared(spark, tables_dir)
+    return _scored_test(sets, tuned(spark, sets).forest).where(~F.col("synthetic")).select(
         "label", "prediction", "ComplaintType", "predicted_type"
     )
 
 
 def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The tuned forest's importances by feature, most important first."""
-    return forest.importances(spark, tuned(spark, tables_dir).bestModel)
+    return forest.importances(spark, tuned(spark, prepared(spark, tables_dir)).forest)
 
 
 def rule_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -225,20 +251,19 @@ def confusion_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def classifier_report(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
     """Train and evaluate once; write the matrix and importances under ``out_dir``; log the run."""
-    p = prepared(spark, tables_dir)
-    cv = tuned(spark, tables_dir)
-    named = _named_predictions(spark, tables_dir)
-    acc = evaluate.accuracy(named, "label", "prediction").first()
-    results = forest.grid_results(spark, cv)
-    evaluate.confusion_matrix(named, "ComplaintType", "predicted_type").write.parquet(
-        f"{out_dir}/confusion_matrix"
-    )
-    forest.importances(spark, cv.bestModel).write.parquet(f"{out_dir}/feature_importance")
-    append_tuning_log(results, float(acc["accuracy"]), run_log(spark))
-    best = results.filter("best").first()
+    sets = prepared(spark, tables_dir)
+    model = tuned(spark, sets, retrain=True)
+    # The predictions are read once; the rest follows from these few counts.
+    pairs = evaluate.pair_counts(_scored_test(sets, model.forest), "ComplaintType", "predicted_type").checkpoint()
+    rows, right = pairs.agg(
+        F.sum("count"), F.sum(F.when(F.col("true_type") == F.col("predicted_type"), F.col("count")).otherwise(0))
+    ).first()
+    evaluate.fill_matrix(pairs).write.parquet(f"{out_dir}/confusion_matrix")
+    forest.importances(spark, model.forest).write.parquet(f"{out_dir}/feature_importance")
+    append_tuning_log(model.grid, right / rows, run_log(spark))
+    best = model.grid.filter("best").first()
     row = (
-        float(acc["accuracy"]), int(acc["rows"]), int(p.train.count()),
-        best["num_trees"], best["max_depth"], best["max_bins"],
+        right / rows, rows, sets.train.count(), best["num_trees"], best["max_depth"], best["max_bins"],
     )
     return spark.createDataFrame(
         [row],
@@ -359,12 +384,6 @@ SELECT label, features, CASE WHEN {_unit_sql(SEED)} < 0.8 THEN 'train' ELSE 'tes
 FROM ({_ASSEMBLED_SQL}) a
 """
 
-LIMIT_ROWS_SQL = f"""
-SELECT label, features FROM ({TRAIN_TEST_SPLIT_SQL}) s WHERE side = 'train'
-ORDER BY {_unit_sql(SEED + 1)}, label, features
-LIMIT {TRAIN_CAP}
-"""
-
 FIT_FEATURE_ENCODING_SQL = f"""
 SELECT SignalStrength, CallDropRate, DataTransferSpeed, Region, CustomerSatisfaction, ComplaintType,
        RegionIndex, label,

@@ -64,6 +64,16 @@ def test_smote_balances_and_interpolates(spark, labelled):
         assert ok
 
 
+def test_smote_ignores_partitioning_and_handles_repeats(spark):
+    """Made-up rows: many equal ones, and a one-row class that grows to the size of the largest."""
+    rows = [(0.0, [-70.0, 0.1, 50.0, 0.0, 5.0])] * 3000 + [(1.0, [-80.0, 0.1, 50.0, 0.0, 5.0])] * 400
+    rows += [(1.0, [-80.0, 0.1, 50.0 + i, 0.0, 5.0]) for i in range(1, 9)] + [(2.0, [-90.0, 0.5, 60.0, 1.0, 2.0])]
+    df = spark.createDataFrame(rows, "label double, features array<double>")
+    once = sorted(map(str, smote(df.repartition(2)).collect()))
+    assert once == sorted(map(str, smote(df.repartition(5, "features")).collect()))
+    assert len(once) == 9000
+
+
 def test_split_is_value_based_and_complete(spark, labelled):
     a = split.split_side(labelled, ["label", "features"], seed=123)
     b = split.split_side(labelled.repartition(7), ["label", "features"], seed=123)
@@ -100,7 +110,8 @@ def test_metrics_agree(spark):
 def test_indexing_by_frequency_then_value(spark):
     rows = [("b",), ("a",), ("c",), ("c",), ("a",), ("d",)]
     df = spark.createDataFrame(rows, "Region string")
-    model = features.indexer("Region", "RegionIndex").fit(df)
-    assert list(model.labels) == ["a", "c", "b", "d"]
-    freq = {r.value: (r.frequency, r["index"]) for r in features.index_frequencies(df, model, "Region").collect()}
+    model = features.indexer(["Region"], ["RegionIndex"]).fit(df)
+    labels = list(model.labelsArray[0])
+    assert labels == ["a", "c", "b", "d"]
+    freq = {r.value: (r.frequency, r["index"]) for r in features.index_frequencies(df, labels, "Region").collect()}
     assert freq == {"a": (2, 0.0), "c": (2, 1.0), "b": (1, 2.0), "d": (1, 3.0)}
