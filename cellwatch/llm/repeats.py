@@ -29,6 +29,10 @@ STARTS = BEFORE + 1  # strings around an anchor, by their first byte
 PAD = b"\xff"  # never occurs in UTF-8, so padded strings never match whole ones
 # Surroundings merged by one task at a time.
 TASK_ROWS = 20_000
+# An anchor with more surroundings than this is split over tasks, by bands of string starts:
+# first of 13 neighbouring starts, then of one.
+CROWD = 100_000
+BANDS = (13, 1)
 
 FACTORS = [
     np.uint64(f)
@@ -102,8 +106,12 @@ def merge_orders(rows: np.ndarray, groups: np.ndarray) -> np.ndarray:
     return repeated
 
 
-def _find_anchors(key_type: str, docs: DataFrame) -> DataFrame:
-    """(key, at, anchor, around): every anchor with a digest of its surroundings."""
+AROUND = "doc binary, at long, anchor long, lone boolean, bytes binary"
+MARKS = "doc binary, first long, last long"
+
+
+def _find_anchors(docs: DataFrame) -> DataFrame:
+    """(doc, at, anchor, around): every anchor with a digest of its surroundings."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import xxhash
@@ -124,14 +132,14 @@ def _find_anchors(key_type: str, docs: DataFrame) -> DataFrame:
                         pa.array(np.concatenate(hashes).view(np.int64)),
                         pa.array(np.array(around, np.uint64).view(np.int64)),
                     ],
-                    names=["key", "at", "anchor", "around"],
+                    names=["doc", "at", "anchor", "around"],
                 )
 
-    return docs.mapInArrow(find, f"key {key_type}, at long, anchor long, around long")
+    return docs.mapInArrow(find, "doc binary, at long, anchor long, around long")
 
 
-def _fetch(key_type: str, wanted: DataFrame) -> DataFrame:
-    """Surroundings of the wanted anchors, from (key, data, places)."""
+def _fetch(wanted: DataFrame) -> DataFrame:
+    """Surroundings of the wanted anchors, from (doc, data, places)."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -153,58 +161,95 @@ def _fetch(key_type: str, wanted: DataFrame) -> DataFrame:
                     pa.array(lone, pa.bool_()),
                     pa.array(text, pa.binary()),
                 ],
-                names=["key", "at", "anchor", "lone", "bytes"],
+                names=["doc", "at", "anchor", "lone", "bytes"],
             )
 
-    return wanted.mapInArrow(
-        cut, f"key {key_type}, at long, anchor long, lone boolean, bytes binary"
-    )
+    return wanted.mapInArrow(cut, AROUND)
 
 
 def _merge(rows: pd.DataFrame) -> pd.DataFrame:
-    """Starts of repeated strings around the anchors whose surroundings are unique."""
+    """Runs of repeated strings around the anchors whose surroundings are unique."""
     rows = rows.sort_values("anchor", kind="stable")
     table = np.frombuffer(b"".join(rows["bytes"]), np.uint8).reshape(-1, WIDTH)
     groups = np.cumsum(np.r_[0, np.diff(rows["anchor"].to_numpy()) != 0])
-    repeated = merge_orders(table, groups)
-    keep = rows["lone"].to_numpy() & repeated.any(axis=1)
-    starts = [np.packbits(r).tobytes() for r in repeated[keep]]
-    return pd.DataFrame({"key": rows["key"][keep], "at": rows["at"][keep], "starts": starts})
+    repeated = merge_orders(table, groups) & rows["lone"].to_numpy()[:, None]
+    edges = np.diff(np.pad(repeated, ((0, 0), (1, 1))).astype(np.int8), axis=1)
+    row, first = np.nonzero(edges == 1)
+    end = np.nonzero(edges == -1)[1]
+    start = rows["at"].to_numpy()[row] - BEFORE
+    return pd.DataFrame(
+        {"doc": rows["doc"].to_numpy()[row], "first": start + first, "last": start + end - 1}
+    )
+
+
+def _split_crowds(around: DataFrame) -> DataFrame:
+    """Runs of repeated strings around anchors with too many surroundings for one task.
+
+    Neighbouring strings form a band. Bands that occur as a whole more than once repeat all
+    their strings, those whose common core is unique repeat none, and only the others are
+    cut into narrower bands. Every step counts by hash, so no group meets in one task.
+    """
+    found = []
+    rows, size = around.withColumn("low", F.lit(0)), STARTS
+    for width in BANDS:
+        low = F.explode(F.sequence(F.col("low"), F.col("low") + (size - width), F.lit(width)))
+        core = F.substring("bytes", F.col("low") + width, F.lit(LENGTH - width + 1))
+        whole = F.substring("bytes", F.col("low") + 1, F.lit(LENGTH + width - 1))
+        bands = materialise(
+            rows.select("doc", "at", "anchor", "lone", "bytes", low.alias("low")).select(
+                "doc", "at", "anchor", "lone", "low",
+                F.xxhash64(core).alias("core"), F.xxhash64(whole).alias("whole"),
+            ),
+            "bands",
+        )
+        group = ["anchor", "low", "core"]
+        kinds = counted(
+            bands.groupBy(*group, "whole").agg(
+                F.count("*").alias("n"), F.min(F.struct("doc", "at", "lone")).alias("one")
+            ),
+            "band_kinds",
+        )
+        copies = bands.where("lone").join(kinds.where("n > 1").select(*group, "whole"), [*group, "whole"])
+        start = F.col("at") - BEFORE + F.col("low")
+        found.append(copies.select("doc", start.alias("first"), (start + width - 1).alias("last")))
+        mixed = counted(
+            kinds.groupBy(*group).agg(F.count("*").alias("kinds")).where("kinds > 1"), "mixed_bands"
+        )
+        unsure = kinds.join(mixed, group).select(
+            "one.doc", "one.at", "anchor", "low", (F.col("one.lone") & (F.col("n") == 1)).alias("lone")
+        )
+        rows = unsure.join(
+            around.select("doc", "at", "bytes").dropDuplicates(["doc", "at"]), ["doc", "at"]
+        )
+        size = width
+    return found[0].unionByName(found[1])
 
 
 def remove(data: bytes, marks: list[dict]) -> tuple[bytes, int]:
     """``data`` without its repeated strings, and the number of runs removed."""
-    last = len(data) - LENGTH
+    end = len(data) - LENGTH
     edges = np.zeros(len(data) + 1, np.int64)
     for mark in marks:
-        if mark["starts"] is None:
-            low, high = max(0, mark["at"] - BEFORE), min(mark["at"], last)
-            if low <= high:
-                edges[low] += 1
-                edges[high + LENGTH] -= 1
-            continue
-        bits = np.unpackbits(np.frombuffer(mark["starts"], np.uint8), count=STARTS)
-        at = np.flatnonzero(bits) + mark["at"] - BEFORE
-        at = at[(at >= 0) & (at <= last)]  # padded strings match each other only
-        edges[at] += 1
-        edges[at + LENGTH] -= 1
+        # Strings beyond the text's ends are padded and match each other only.
+        low, high = max(0, mark["first"]), min(mark["last"], end)
+        if low <= high:
+            edges[low] += 1
+            edges[high + LENGTH] -= 1
     covered = np.cumsum(edges[:-1]) > 0
     runs = int(np.count_nonzero(covered[1:] & ~covered[:-1]) + covered[:1].sum())
     return np.frombuffer(data, np.uint8)[~covered].tobytes(), runs
 
 
-def find_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """(key, marks): per document, where 200-byte strings start that occur elsewhere too.
+def find_repeats(texts: DataFrame, crowd: int = CROWD) -> DataFrame:
+    """(doc, marks): per document, where 200-byte strings start that occur elsewhere too.
 
-    A mark belongs to an anchor at byte ``at``; ``starts`` has a bit for each string
-    around it, NULL meaning all. Surroundings that occur as a whole more than once need
-    no comparison and stand in for each other, so copies collapse before the merge.
+    ``texts`` has ``doc`` (binary, naming one text) and ``data`` (binary). A mark is a run
+    of string starts, ``first`` to ``last``. Surroundings that occur as a whole more than
+    once need no comparison and stand in for each other, so copies collapse before the
+    merge. Anchors with more than ``crowd`` different surroundings are split over tasks.
     """
-    source = docs.select(F.col(key).alias("key"), F.col(text).cast("binary").alias("data")).where(
-        F.col("key").isNotNull() & (F.octet_length("data") >= LENGTH)
-    )
-    key_type = source.schema["key"].dataType.simpleString()
-    found = materialise(_find_anchors(key_type, source), "anchors")
+    source = texts.where(F.octet_length("data") >= LENGTH)
+    found = materialise(_find_anchors(source), "anchors")
     again = counted(
         found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"),
         "repeated_anchors",
@@ -213,46 +258,59 @@ def find_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
 
     kinds = counted(
         shared.groupBy("anchor", "around").agg(
-            F.count("*").alias("n"), F.min(F.struct("key", "at")).alias("first")
+            F.count("*").alias("n"), F.min(F.struct("doc", "at")).alias("one")
         ),
         "anchor_kinds",
     )
     copies = shared.join(kinds.where("n > 1").select("anchor", "around"), ["anchor", "around"])
-    whole = copies.select("key", "at", F.lit(None).cast("binary").alias("starts"))
+    whole = copies.select("doc", (F.col("at") - BEFORE).alias("first"), F.col("at").alias("last"))
 
     mixed = counted(
         kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1"), "mixed_anchors"
     )
     wanted = (
         kinds.join(mixed.select("anchor"), "anchor")
-        .select("first.key", F.struct("first.at", "anchor", (F.col("n") == 1).alias("lone")).alias("place"))
-        .groupBy("key")
+        .select("one.doc", F.struct("one.at", "anchor", (F.col("n") == 1).alias("lone")).alias("place"))
+        .groupBy("doc")
         .agg(F.collect_list("place").alias("places"))
     )
-    around = materialise(_fetch(key_type, source.join(wanted, "key")), "surroundings")
+    around = materialise(_fetch(source.join(wanted, "doc")), "surroundings")
+    crowded = mixed.where(F.col("kinds") > crowd).select("anchor")
+    marks = whole
+    if not crowded.isEmpty():
+        marks = marks.unionByName(_split_crowds(around.join(crowded, "anchor", "left_semi")))
+        around = around.join(crowded, "anchor", "left_anti")
     tasks = around.count() // TASK_ROWS + 1
     merged = (
         around.withColumn("task", F.pmod(F.xxhash64("anchor"), F.lit(tasks)))
         .repartition(tasks, "task")
         .groupBy("task")
-        .applyInPandas(_merge, f"key {key_type}, at long, starts binary")
+        .applyInPandas(_merge, MARKS)
     )
-    marks = whole.unionByName(merged).groupBy("key").agg(
-        F.collect_list(F.struct("at", "starts")).alias("marks")
+    listed = marks.unionByName(merged).groupBy("doc").agg(
+        F.collect_list(F.struct("first", "last")).alias("marks")
     )
-    return materialise(marks, "repeats").withColumnRenamed("key", key)
+    return materialise(listed, "repeats")
 
 
-def drop_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def drop_repeats(
+    docs: DataFrame, key: str = "doc_id", text: str = "text", crowd: int = CROWD
+) -> DataFrame:
     """Every row's bytes without strings of 200 bytes that also start anywhere else.
 
     Returns ``key``, n_bytes, kept (binary), n_spans (maximal removed runs). Strings never
-    cross documents and are judged on the input. NULL and short texts stay whole, as do
-    rows without a key; rows that share a key must share their text.
+    cross documents and are judged on the input. Every row is a document of its own, with
+    or without a key, so repeated rows lose all that they repeat. NULL counts as empty, and
+    texts under 200 bytes stay whole.
     """
-    data = F.coalesce(F.col(text), F.lit("")).cast("binary").alias("data")
-    rows = docs.select(F.col(key), data).join(find_repeats(docs, key, text), key, "left")
-    key_type = rows.schema[key].dataType.simpleString()
+    data = F.coalesce(F.col(text), F.lit("")).cast("binary")
+    name = F.coalesce(F.col(key).cast("string"), F.lit("")).cast("binary")
+    texts = docs.select(F.col(key).alias("key"), data.alias("data"), name.alias("name"))
+    doc = F.unhex(F.md5(F.concat("name", F.lit(b"\x00"), "data")))
+    texts = texts.select("key", "data", doc.alias("doc"))
+    marks = find_repeats(texts.select("doc", "data"), crowd)
+    rows = texts.join(marks, "doc", "left").select("key", "data", "marks")
+    key_type = rows.schema["key"].dataType.simpleString()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -7,6 +7,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pytest
 import xxhash
 
 from cellwatch.llm import contamination, quotes, repeats, simhash, warc
@@ -56,16 +57,20 @@ def test_components_of_a_chain_and_a_star(spark):
     }
 
 
-def test_repeats_equal_brute_force(spark):
+@pytest.mark.parametrize("crowd", [repeats.CROWD, 1])
+def test_repeats_equal_brute_force(spark, crowd):
     shared = " ".join(prose(4, 80))
     texts = [
         None, "", "short", "ab" * 300, shared, shared, "é" + shared[:250] + "Ω", "x" + shared[40:],
         " ".join(prose(5, 100)), shared[:199], "y" * 199, "\x00" * 201,
+        *[" ".join(prose(60 + i, 30)) + shared[90 - i : 310 + 7 * i] + "".join(prose(80 + i, 30)) for i in range(12)],
     ]
     counts = Counter(
         t.encode()[i : i + 200] for t in texts if t for i in range(len(t.encode()) - 199)
     )
-    got = repeats.drop_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    got = repeats.drop_repeats(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), crowd=crowd
+    )
     for row in got.collect():
         data = (texts[row.doc_id] or "").encode()
         gone = np.zeros(len(data) + 1, bool)
@@ -76,6 +81,15 @@ def test_repeats_equal_brute_force(spark):
         assert row.n_spans == np.count_nonzero(gone[:-1] & ~np.r_[False, gone[:-2]][: len(data)])
 
 
+def test_repeats_with_shared_and_missing_keys(spark):
+    once, twice = " ".join(prose(6, 90)), " ".join(prose(7, 90))
+    rows = [(1, once), (1, twice), (None, twice), (None, "short"), (2, None)]
+    got = repeats.drop_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.kept.decode(), r.n_spans) for r in got) == sorted(
+        [(1, once, 0), (1, "", 1), (0, "", 1), (0, "short", 0), (2, "", 0)]
+    )
+
+
 def test_leaks_tolerate_substitutions(spark):
     items = [(i, " ".join(prose(50 + i, 40))) for i in range(20)] + [(90, None), (91, " "), (92, "tiny item")]
     rng, docs = random.Random(8), []
