@@ -228,16 +228,17 @@ def _split_crowds(around: DataFrame) -> DataFrame:
 def remove(data: bytes, marks: list[dict]) -> tuple[bytes, int]:
     """``data`` without its repeated strings, and the number of runs removed."""
     end = len(data) - LENGTH
-    edges = np.zeros(len(data) + 1, np.int64)
-    for mark in marks:
+    kept, reached, runs = [], 0, 0
+    for first, last in sorted((mark["first"], mark["last"]) for mark in marks):
         # Strings beyond the text's ends are padded and match each other only.
-        low, high = max(0, mark["first"]), min(mark["last"], end)
-        if low <= high:
-            edges[low] += 1
-            edges[high + LENGTH] -= 1
-    covered = np.cumsum(edges[:-1]) > 0
-    runs = int(np.count_nonzero(covered[1:] & ~covered[:-1]) + covered[:1].sum())
-    return np.frombuffer(data, np.uint8)[~covered].tobytes(), runs
+        low, high = max(0, first), min(last, end)
+        if low > high:
+            continue
+        if low > reached or not runs:
+            kept.append(data[reached:low])
+            runs += 1
+        reached = max(reached, high + LENGTH)
+    return b"".join([*kept, data[reached:]]), runs
 
 
 def find_repeats(texts: DataFrame, crowd: int = CROWD) -> DataFrame:
