@@ -6,12 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def in_range(col: Column | str, lo: float, hi: float) -> Column:
-    """Inclusive range test; NULL stays NULL and NaN is false."""
-    c = F.col(col) if isinstance(col, str) else col
-    return c.between(lo, hi) & ~F.isnan(c)
-
-
 def rule_failed(predicate: Column) -> Column:
     """True when a rule does not hold, a NULL outcome counting as failure."""
     return ~F.coalesce(predicate, F.lit(False))

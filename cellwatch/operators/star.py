@@ -17,25 +17,6 @@ CUSTOMER_COLUMNS = ["CustomerID", "CustomerSatisfaction"]
 DEVICE_COLUMNS = ["DeviceID", "Region"]
 COMPLAINT_COLUMNS = ["ComplaintID", "ComplaintType", "Timestamp"]
 FACT_KEY = ["CustomerID", "DeviceID", "ComplaintID"]
-FACT_COLUMNS = FACT_KEY + [
-    "AvgSignalStrength",
-    "AvgCallDropRate",
-    "AvgDataTransferSpeed",
-    "TotalComplaints",
-]
-STAR_COLUMNS = [
-    "CustomerID",
-    "DeviceID",
-    "AvgSignalStrength",
-    "AvgCallDropRate",
-    "AvgDataTransferSpeed",
-    "TotalComplaints",
-    "CustomerSatisfaction",
-    "Region",
-    "ComplaintType",
-    "ComplaintID",
-    "Timestamp",
-]
 
 
 def distinct_tuples(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cellwatch.operators.quality import silver_clean
 from cellwatch.schemas import LEGACY_READING_SCHEMA, READING_SCHEMA
-from cellwatch.session import apply_job_conf
+from cellwatch.session import apply_job_conf, job_dir
 from cellwatch.sources.tables import table_path, table_scan
 
 
@@ -27,6 +27,14 @@ def silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     return silver_clean(bronze(spark, tables_dir))
 
 
+def stored_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver written once to the shared folder, for jobs that read it several times."""
+    rows = silver(spark, tables_dir)
+    path = f"{job_dir(spark, 'silver')}/rows"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 # DuckDB SQL shared by the statements below: strict event-time parsing and
 # the silver rows of bronze_readings.
 PARSE_TIME_SQL = (

@@ -4,10 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from cellwatch.functions.codec import encode_record
-from cellwatch.sinks.stream import AVAILABLE_NOW, with_trigger
 
 
 def publish_frame(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
@@ -29,23 +27,6 @@ def publish(messages: DataFrame, servers: str, topic: str, extra: dict[str, str]
     w.option("topic", topic.strip()).save()
 
 
-def publish_stream(
-    messages: DataFrame,
-    servers: str,
-    topic: str,
-    checkpoint: str,
-    trigger: str | None = AVAILABLE_NOW,
-) -> StreamingQuery:
-    """Continuously write a stream of messages to a Kafka topic."""
-    w = (
-        messages.writeStream.format("kafka")
-        .option("kafka.bootstrap.servers", servers.strip())
-        .option("topic", topic.strip())
-        .option("checkpointLocation", checkpoint)
-    )
-    return with_trigger(w, trigger).start()
-
-
 def write_file_topic(messages: DataFrame, path: str) -> None:
     """Append messages to a file-backed topic (key and value as binary)."""
     messages.select(

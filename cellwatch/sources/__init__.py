@@ -9,17 +9,14 @@ from cellwatch.sources.tables import (
 )
 from cellwatch.sources.topic import (
     file_hub_stream,
-    file_topic_batch,
     file_topic_stream,
     hub_source,
     kafka_options,
-    topic_batch,
     topic_source,
 )
 
 __all__ = [
     "file_hub_stream",
-    "file_topic_batch",
     "file_topic_stream",
     "hub_source",
     "kafka_options",
@@ -28,6 +25,5 @@ __all__ = [
     "table_path",
     "table_scan",
     "table_stream",
-    "topic_batch",
     "topic_source",
 ]
