@@ -1,10 +1,10 @@
 """Secret scans: credential patterns, and a character model for secrets without a pattern.
 
-Two first-order Markov models over characters, one of random strings and one of
-ordinary identifiers, are counted from labelled samples in the corpus: values that a
-pattern found are random, long words outside them are ordinary. A string whose
-log-likelihood ratio favours the random model is a secret too. Everything is built
-from column expressions; no user function runs.
+A first-order Markov model over characters is counted from the long words outside the
+patterns' values. In a random string every character of its kind (capitals, small
+letters, digits, signs) is equally likely, whatever keys the corpus happens to hold. A
+string that is likelier as a random one than as an ordinary word is a secret too.
+Everything is built from column expressions; no user function runs.
 """
 
 from __future__ import annotations
@@ -29,8 +29,10 @@ RANDOM = "random"
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-"
 SAMPLE_PATTERN = r"[A-Za-z0-9+/_-]{12,}"
 SUSPECT_PATTERN = r"[A-Za-z0-9+/_-]{20,}"
-# Mean log-likelihood ratio per character from which a string counts as random.
-RATIO = 1.0
+# Characters of each kind that random strings draw from.
+KINDS = {"[A-Z]": 26, "[a-z]": 26, "[0-9]": 10, "[+/_-]": 4}
+# Least number of characters to draw from, so that rules and rows of zeros aren't random.
+LEAST_KINDS = 26
 MASK = "[SECRET]"
 
 SPAN = "struct<start:int,rank:int,end:int,kind:string,value:string>"
@@ -99,54 +101,53 @@ def transitions(value: Column) -> Column:
 
 
 def train(docs: DataFrame, text: str = "text") -> np.ndarray:
-    """Log-likelihood ratios of all character transitions, random against ordinary.
+    """Negative log-likelihoods of all character transitions in ordinary words.
 
     Counts transitions over every text; only the table of counts reaches the driver.
-    Each transition starts with one count per model, so an empty corpus gives zeros.
+    Pairs of small letters count in capitals and after a capital too, as words are also
+    written so. Each transition starts with one count. A corpus without long words
+    gives zeros, by which nothing is random.
     """
 
-    def samples(known: Column) -> Column:
+    def ordinary(known: Column) -> Column:
         words = outside(locate(F.col(text), SAMPLE_PATTERN, RANDOM, 0), known)
-        label = lambda spans, random: F.transform(
-            spans, lambda s: F.struct(F.lit(random).alias("random"), s["value"].alias("value"))
-        )
-        values = F.transform(
-            known,
-            lambda s: F.struct(
-                F.lit(True).alias("random"),
-                F.when(s["kind"] == "assign", F.regexp_extract(s["value"], PATTERNS["assign"], 1))
-                .otherwise(s["value"])
-                .alias("value"),
-            ),
-        )
-        return F.concat(values, label(words, False))
+        return F.transform(words, lambda s: s["value"])
 
     counts = (
-        docs.select(F.explode(bind(pattern_spans(F.col(text)), samples)).alias("sample"))
-        .select("sample.random", F.explode(transitions(F.col("sample.value"))).alias("pair"))
-        .groupBy("random", "pair")
+        docs.select(F.explode(bind(pattern_spans(F.col(text)), ordinary)).alias("word"))
+        .select(F.explode(transitions(F.col("word"))).alias("pair"))
+        .groupBy("pair")
         .count()
         .collect()
     )
     size = len(ALPHABET)
-    tables = np.ones((2, size * size))
+    table = np.zeros(size * size)
     for row in counts:
-        tables[int(row["random"]), row["pair"]] += row["count"]
-    chances = tables.reshape(2, size, size)
-    chances = np.log(chances / chances.sum(axis=2, keepdims=True))
-    return (chances[1] - chances[0]).ravel()
-
-
-def randomness(value: Column, ratios: np.ndarray) -> Column:
-    """Mean log-likelihood ratio per transition of a string."""
-    table = F.lit(ratios)
-    mean = lambda pairs: F.aggregate(
-        pairs, F.lit(0.0), lambda total, pair: total + F.get(table, pair)
-    ) / F.greatest(F.size(pairs), F.lit(1))
+        table[row["pair"]] = row["count"]
+    if not counts:
+        return table
+    table = table.reshape(size, size)
+    small = table[26:52, 26:52].copy()
+    table[:26, :26] += small
+    table[:26, 26:52] += small
+    table += 1
+    return -np.log(table / table.sum(axis=1, keepdims=True)).ravel()
+
+
+def randomness(value: Column, surprise: np.ndarray) -> Column:
+    """Mean log-likelihood ratio per transition, random against ordinary; above 0 is random."""
+    table = F.lit(surprise)
+    kinds = [F.when(value.rlike(kind), n).otherwise(0) for kind, n in KINDS.items()]
+    drawn = F.log(F.greatest(F.lit(LEAST_KINDS), sum(kinds, F.lit(0))))
+    mean = lambda pairs: F.when(F.size(pairs) == 0, 0.0).otherwise(
+        F.aggregate(pairs, F.lit(0.0), lambda total, pair: total + F.get(table, pair))
+        / F.size(pairs)
+        - drawn
+    )
     return bind(transitions(value), mean)
 
 
-def find_secrets(docs: DataFrame, ratios: np.ndarray, text: str = "text") -> DataFrame:
+def find_secrets(docs: DataFrame, surprise: np.ndarray, text: str = "text") -> DataFrame:
     """Add ``secrets``: all spans of every text, by start and then by kind.
 
     Each span has start, end (exclusive, in code points), kind and value. Kind
@@ -158,13 +159,13 @@ def find_secrets(docs: DataFrame, ratios: np.ndarray, text: str = "text") -> Dat
 
     def with_random(known: Column) -> Column:
         suspects = outside(locate(content, SUSPECT_PATTERN, RANDOM, len(PATTERNS)), known)
-        random = F.filter(suspects, lambda s: randomness(s["value"], ratios) >= RATIO)
+        random = F.filter(suspects, lambda s: randomness(s["value"], surprise) > 0)
         return F.array_sort(F.concat(known, random))
 
     return docs.withColumn("secrets", bind(pattern_spans(content), with_random))
 
 
-def redact(docs: DataFrame, ratios: np.ndarray, text: str = "text") -> DataFrame:
+def redact(docs: DataFrame, surprise: np.ndarray, text: str = "text") -> DataFrame:
     """Replace every secret in the text by a mask; texts without secrets stay as they are."""
 
     def masked(spans: Column) -> Column:
@@ -185,7 +186,7 @@ def redact(docs: DataFrame, ratios: np.ndarray, text: str = "text") -> DataFrame
         )
 
     columns = [F.col(f"`{c}`") for c in docs.columns]
-    found = find_secrets(docs.select(F.struct(*columns).alias("row"), F.col(text)), ratios, text)
+    found = find_secrets(docs.select(F.struct(*columns).alias("row"), F.col(text)), surprise, text)
     return found.withColumn("clean", bind(F.col("secrets"), masked)).select(
         *[F.col("clean").alias(c) if c == text else F.col(f"row.`{c}`") for c in docs.columns]
     )
