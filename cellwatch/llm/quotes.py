@@ -1,18 +1,20 @@
 """Conversations from quoted replies.
 
 Replies repeat what they answer behind ``>`` marks, once more for every level. Quoted
-passages are normalised and hashed, joined to the message that first wrote them, and
+passages are normalised and hashed, looked up among the messages before the reply, and
 the links give each message its parent and its conversation. Built-in functions only.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellwatch.llm.common import bind, counted, materialise
+from cellwatch.llm.common import bind, materialise
 
 MARKS = r"^(?:>[ \t]?)+"
+# Positions, as a power of two, that one task searches for the author of a passage.
+STRETCH = 8
 
 
 def passages(text: Column) -> Column:
@@ -66,6 +68,56 @@ def passage_hash(body: Column) -> Column:
     return F.sha2(F.lower(F.trim(F.regexp_replace(body, r"\s+", " "))), 256)
 
 
+def parts(body: Column) -> Column:
+    """A passage and each of its lines, as replies may quote single lines."""
+    return F.array_distinct(F.concat(F.array(body), F.split(body, "\n")))
+
+
+def earlier_authors(parsed: DataFrame) -> DataFrame:
+    """For every quoted part, its latest ``author`` before the reply and how many there were.
+
+    ``parsed`` has thread, position, level, whole and hash. ``nearness`` is the quote's
+    level below zero. A thread is searched in stretches of positions, and the last author
+    of each stretch is handed on to the later ones, so a frequent passage of a long
+    thread is spread over tasks. Parts without an earlier author are left out.
+    """
+    quote = F.when(F.col("level") > 0, F.struct((-F.col("level")).alias("nearness"), "whole"))
+    seen = materialise(
+        parsed.groupBy("thread", "hash", "position")
+        .agg(F.max(F.col("level") == 0).alias("own"), F.max(quote).alias("quote"))
+        .withColumn("stretch", F.shiftright(F.col("position").cast("long"), STRETCH)),
+        "passages",
+    )
+    before = lambda *keys: Window.partitionBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
+    author = F.when(F.col("own"), F.col("position"))
+    near = before("thread", "hash", "stretch").orderBy("position")
+    far = before("thread", "hash").orderBy("stretch")
+    handed = materialise(
+        seen.groupBy("thread", "hash", "stretch")
+        .agg(F.max(author).alias("last"), F.count(author).alias("n"))
+        .select(
+            "thread", "hash", "stretch",
+            F.max("last").over(far).alias("last"), F.sum("n").over(far).alias("n"),
+        )
+        .where("last IS NOT NULL"),
+        "earlier_stretches",
+    )
+    return (
+        seen.select(
+            "thread", "hash", "position", "stretch", "quote",
+            F.max(author).over(near).alias("latest"), F.count(author).over(near).alias("authors"),
+        )
+        .where("quote IS NOT NULL")
+        .join(handed, ["thread", "hash", "stretch"], "left")
+        .select(
+            "thread", "position", "quote.*",
+            F.coalesce("latest", "last").alias("author"),
+            (F.col("authors") + F.coalesce("n", F.lit(0))).alias("authors"),
+        )
+        .where("author IS NOT NULL")
+    )
+
+
 def roots(links: DataFrame) -> DataFrame:
     """(thread, position, root, depth) of every link (thread, position, parent).
 
@@ -97,32 +149,37 @@ def link_quotes(
 ) -> DataFrame:
     """Messages without their quotes, linked to what they answer.
 
-    Adds ``reply_to`` (position of the latest message whose own passage the reply quotes
-    at the first level; NULL: none), ``root`` (position of the conversation's first
+    Adds ``reply_to`` (position of the latest message whose own words the reply quotes, at
+    the first level that has an author; NULL: none), ``root`` (position of the conversation's first
     message) and ``depth``; sorting by thread, root, depth and position gives reply
     order. ``text`` keeps the author's own passages, a blank line between them.
-    Passages are looked up within ``thread``; the earliest author of a passage counts as
-    its origin, and only earlier messages can be answered. Every row stays: NULL and
+    Passages and their lines are looked up within ``thread``, among earlier messages; the
+    latest author counts. What only one message wrote decides before what recurs, such as
+    greetings. ``position`` is a whole number. Every row stays: NULL and
     empty texts answer nothing, rows without thread or position link to nothing, and
     repeated rows get equal links.
     """
-    parsed = messages.select(
-        F.col(thread).alias("thread"),
-        F.col(position).alias("position"),
-        F.explode(passages(F.col(text))).alias("passage"),
-    ).select("thread", "position", "passage.level", passage_hash(F.col("passage.body")).alias("hash"))
-    origins = counted(
-        parsed.where("level = 0")
-        .groupBy("thread", "hash")
-        .agg(F.min("position").alias("origin")),
-        "passage_origins",
+    parsed = (
+        messages.where(F.col(thread).isNotNull() & F.col(position).isNotNull())
+        .select(
+            F.col(thread).alias("thread"),
+            F.col(position).alias("position"),
+            F.explode(passages(F.col(text))).alias("passage"),
+        )
+        .select("*", F.explode(parts(F.col("passage.body"))).alias("part"))
+        .select(
+            "thread",
+            "position",
+            "passage.level",
+            (F.col("part") == F.col("passage.body")).alias("whole"),
+            passage_hash(F.col("part")).alias("hash"),
+        )
     )
-    quoted = parsed.where("level = 1").select("thread", "position", "hash").distinct()
     links = (
-        quoted.join(origins, ["thread", "hash"])
-        .where("origin < position")
+        earlier_authors(parsed)
         .groupBy("thread", "position")
-        .agg(F.max("origin").alias("parent"))
+        .agg(F.max(F.struct("nearness", F.col("authors") == 1, "whole", "author")).alias("best"))
+        .select("thread", "position", F.col("best.author").alias("parent"))
     )
     links = materialise(links, "replies")
     placed = roots(links).join(links, ["thread", "position"]).select(

@@ -143,3 +143,22 @@ def test_replies_follow_quotes(spark):
         (2, 1): (None, 1, 0, "Other thread."),
         (2, None): (None, None, 0, ""),
     }
+
+
+def test_replies_to_recurring_trimmed_and_missing_messages(spark):
+    # Made-up mail thread.
+    mails = [
+        (1, "Thanks."),
+        (2, "The first line.\nThe second line.\nThe third line."),
+        (8, "Here is the plan.\n\nThanks."),
+        (9, "> Thanks.\nWelcome."),
+        (10, "Noted.\n\nThanks."),
+        (11, "> Here is the plan.\n>\n> Thanks.\nI agree."),
+        (12, "> The second line.\nWhy?"),
+        (13, ">> Welcome.\n> A lost message.\nWhere is it?"),
+        (900, "> Thanks.\nLate."),
+        (901, "> The first line.\n> The second line.\nLate too."),
+    ]
+    rows = spark.createDataFrame([(1, *m) for m in mails], "conv_id long, turn long, text string")
+    got = {r.turn: r.reply_to for r in quotes.link_quotes(rows).collect()}
+    assert got == {1: None, 2: None, 8: None, 9: 8, 10: None, 11: 8, 12: 2, 13: 9, 900: 10, 901: 2}
