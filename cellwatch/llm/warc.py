@@ -183,8 +183,9 @@ def find_revisits(written: DataFrame, least_bytes: int = REVISIT_BYTES) -> DataF
 def normalise_archives(records_table: DataFrame, folder: str) -> DataFrame:
     """Rewrite every archive with one gzip member per record, and an offset index beside it.
 
-    ``records_table`` has archive, page_id and refers_to; records with refers_to become
-    revisits. One task handles an archive at a time, whose size is bounded when it is
+    ``records_table`` has archive, page_id, payload_digest and refers_to; records with
+    refers_to become revisits. They are told by page and payload, as pages may share an id
+    or have none. One task handles an archive at a time, whose size is bounded when it is
     written. Returns (archive, index), written to the shared folder.
     """
     _make_folder(folder)
@@ -192,8 +193,10 @@ def normalise_archives(records_table: DataFrame, folder: str) -> DataFrame:
     def rewrite(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         revisits = rows.dropna(subset=["refers_to"])
         refers = {
-            f"<urn:page:{'' if pd.isna(p) else int(p)}>": int(r)
-            for p, r in zip(revisits["page_id"], revisits["refers_to"])
+            (f"<urn:page:{'' if pd.isna(page) else page}>", f"sha256:{digest}"): first
+            for page, digest, first in zip(
+                revisits["page_id"], revisits["payload_digest"], revisits["refers_to"]
+            )
         }
         path = f"{folder}/{uuid.uuid4().hex}.warc.gz"
         offset, entries = 0, []
@@ -201,11 +204,12 @@ def normalise_archives(records_table: DataFrame, folder: str) -> DataFrame:
             for headers, block in records(source):
                 name = headers["WARC-Record-ID"]
                 del headers["Content-Length"]
-                if name in refers:
+                first = refers.get((name, headers["WARC-Payload-Digest"]))
+                if first is not None:
                     headers |= {
                         "WARC-Type": "revisit",
                         "WARC-Profile": PROFILE,
-                        "WARC-Refers-To": f"<urn:page:{refers[name]}>",
+                        "WARC-Refers-To": f"<urn:page:{first}>",
                     }
                     block = block[: block.index(b"\r\n\r\n") + 4]
                 engine = zlib.compressobj(6, zlib.DEFLATED, GZIP)
@@ -218,7 +222,13 @@ def normalise_archives(records_table: DataFrame, folder: str) -> DataFrame:
         return pd.DataFrame({"archive": [path], "index": [f"{path}.index"]})
 
     archives = max(1, records_table.select("archive").distinct().count())
-    dealt = records_table.select("archive", "page_id", "refers_to").repartition(archives, "archive")
+    # Ids travel as text: pandas would round large ones beside NULLs.
+    dealt = records_table.select(
+        "archive",
+        F.col("page_id").cast("string"),
+        "payload_digest",
+        F.col("refers_to").cast("string"),
+    ).repartition(archives, "archive")
     done = dealt.groupBy("archive").applyInPandas(rewrite, "archive string, index string")
     return materialise(done, "normalised")
 
@@ -262,8 +272,9 @@ def read_archives(archives: DataFrame) -> DataFrame:
                                 page_of(headers.get("WARC-Refers-To")),
                             )
                         )
-                frame = pd.DataFrame(rows, columns=[c.split()[0] for c in RECORD.split(", ")])
-                yield frame.astype({"page_id": "Int64", "refers_to": "Int64"})
+                names = [c.split()[0] for c in RECORD.split(", ")]
+                frame = pd.DataFrame(rows, columns=names, dtype=object)
+                yield frame.astype({"page_id": "Int64", "payload_bytes": "int64", "refers_to": "Int64"})
 
     count = max(1, archives.count())
     return archives.repartition(count, "archive").mapInPandas(read, RECORD)

@@ -121,6 +121,18 @@ def test_archives_round_trip(spark):
     assert warc.read_archives(warc.archive_pages(table.limit(0))).count() == 0
 
 
+def test_archives_keep_pages_that_share_an_id(spark):
+    big, copy = 2**60 + 1, "copied " * 40
+    pages = [(big, copy), (None, copy), (None, "other " * 40), (None, "x"), (big + 4, copy), (big + 4, "own " * 40)]
+    table = spark.createDataFrame([(p, "u", h) for p, h in pages], "page_id long, url string, html string")
+    got = warc.read_archives(warc.archive_pages(table.coalesce(1))).collect()
+    digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    want = {(p, digest(h), big if h == copy and p != big else None) for p, h in pages}
+    assert len(got) == len(pages)
+    assert {(r.page_id, r.payload_digest, r.refers_to) for r in got} == want
+    assert all((r.record_type == "revisit") == (r.refers_to is not None) for r in got)
+
+
 def test_replies_follow_quotes(spark):
     # Made-up mail thread with nested quotes.
     mails = [
