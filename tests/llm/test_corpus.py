@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 import xxhash
 
+import corpus_pipeline
 from cellwatch.llm import contamination, quotes, repeats, simhash, warc
 from cellwatch.llm.components import connected_components
 
@@ -49,6 +50,17 @@ def test_near_duplicate_groups(spark):
     assert simhash.near_duplicates(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_each_group_of_near_copies_keeps_one_document(spark):
+    texts = [" ".join(prose(20 + i, 400)) for i in range(4)]
+    first, second, third, other = texts
+    near = [t.upper() for t in texts]
+    rows = [(5, first), (7, near[0]), (7, second), (8, near[1]), (None, third), (None, near[2]), (9, other), (9, other)]
+    docs = spark.createDataFrame([(*r, "x") for r in rows], DOCS)
+    kept = [(r.doc_id, r.text) for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()]
+    assert len(kept) == 4 and {(5, first), (7, second), (9, other)} < set(kept)
+    assert {text for key, text in kept if key is None} < {third, near[2]}
+
+
 def test_components_of_a_chain_and_a_star(spark):
     edges = [(i, i + 1) for i in range(20)] + [(100, i) for i in range(101, 150)] + [(7, 7), (101, 100)]
     got = connected_components(spark.createDataFrame(edges, "a long, b long")).collect()
