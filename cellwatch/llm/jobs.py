@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellwatch.llm import contamination, packing, quality, repeats, rules, secrets, simhash, token_counts, warc
+from cellwatch.llm import contamination, filter_audit, packing, quality, repeats, rules, secrets, simhash, token_counts, warc
 from cellwatch.llm.common import bind, read_table
 
 WORD_VOCABULARY = "word_bpe_49k.json"
@@ -118,3 +118,9 @@ def texts_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
         "n_spans",
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five corpus filters remove in every order, for each language."""
+    docs = read_table(spark, tables_dir, "documents")
+    return filter_audit.audit_filters(docs, read_table(spark, tables_dir, "labels"))
