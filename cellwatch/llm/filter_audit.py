@@ -1,29 +1,27 @@
 """Filter interaction audit: what each corpus filter removes, alone and behind the others.
 
 Word counts come from a sparse document-term matrix. Every task writes its documents as
-shards in compressed sparse row form, with a vocabulary of their own; the vocabularies
-are joined into one dictionary of the whole corpus, whose term numbers replace the local
-ones. Only the words of a shard travel, not those of each document. Row sums and nonzero
-counts of the matrix then decide the length and variety filters.
+shards in compressed sparse row form, and the words of all shards make one dictionary of
+the whole corpus. Only the words of a shard travel, not those of each document. Row sums
+and nonzero counts of the matrix then decide the length and variety filters.
 """
 
 from __future__ import annotations
 
-from array import array
-from collections import Counter
+import itertools
 from collections.abc import Iterator
-from itertools import permutations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructType
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructType
 
 from cellwatch.llm.common import counted, materialise
 
-# Matrix entries at which a shard is closed; one longer document may exceed it.
-SHARD_ENTRIES = 500_000
+# Text of a shard, about; a batch of long texts may exceed it.
+SHARD_BYTES = 16 << 20
 
 # Filters in reporting order: A short, B monotonous, C shouting, D symbols, E copy.
 FILTERS = "ABCDE"
@@ -33,86 +31,73 @@ MOST_CAPITALS_PERCENT = 3
 SYMBOLS = r"[#$%&*|]"
 
 
-class Shard:
-    """Rows of the matrix under local term numbers, in order of first appearance."""
-
-    def __init__(self):
-        self.numbers: dict[bytes, int] = {}
-        self.rows: list[pa.Array] = []
-        self.ends, self.terms, self.counts = array("i", [0]), array("i"), array("i")
-
-    def add(self, text: bytes | None) -> None:
-        numbers = self.numbers
-        own = Counter((text or b"").split())
-        self.terms.extend([numbers.setdefault(word, len(numbers)) for word in own])
-        self.counts.extend(own.values())
-        self.ends.append(len(self.terms))
-
-    def batch(self, names: list[str]) -> pa.RecordBatch:
-        entries = [pa.array(np.array(c, np.int32)) for c in (self.ends, self.terms, self.counts)]
-        words = pa.array(list(self.numbers), pa.binary())
-        columns = [pa.concat_arrays(self.rows), *entries, words]
-        lists = [pa.ListArray.from_arrays(pa.array([0, len(c)], pa.int32()), c) for c in columns]
-        return pa.RecordBatch.from_arrays(lists, names=names)
-
-
-def local_shards(docs: DataFrame, text: str, shard_entries: int) -> DataFrame:
-    """Shards whose ``terms`` point into their own ``words``."""
+def shard(batches: list[pa.RecordBatch], names: list[str]) -> pa.RecordBatch:
+    """One row of the matrix from batches of (row, text)."""
+    split = [pc.ascii_split_whitespace(pc.fill_null(b.column(1), "")) for b in batches]
+    words = pa.chunked_array([pc.list_flatten(s) for s in split], pa.string())
+    lengths = np.concatenate([pc.list_value_length(s).to_numpy() for s in split])
+    codes = words.dictionary_encode().combine_chunks()
+    # Texts that start or end with white space have an empty word there.
+    listed, places = codes.dictionary, codes.indices.to_numpy().astype(np.int64)
+    full = pc.binary_length(listed).to_numpy() > 0
+    kept = full[places]
+    numbers = np.cumsum(full) - 1
+    owners = np.repeat(np.arange(len(lengths)), lengths)[kept]
+    entries, counts = np.unique(owners << 32 | numbers[places[kept]], return_counts=True)
+    ends = np.searchsorted(entries >> 32, np.arange(len(lengths) + 1))
+    columns = [
+        pa.concat_arrays([b.column(0) for b in batches]),
+        *[pa.array(c.astype(np.int32)) for c in (ends, entries & 0xFFFFFFFF, counts)],
+        listed.filter(pa.array(full)),
+    ]
+    lists = [pa.ListArray.from_arrays(pa.array([0, len(c)], pa.int32()), c) for c in columns]
+    return pa.RecordBatch.from_arrays(lists, names=names)
+
+
+def cut_shards(docs: DataFrame, text: str, shard_bytes: int) -> DataFrame:
+    """The matrix in shards of about ``shard_bytes`` of text, each with its own ``words``."""
     columns = [F.col(f"`{c}`") for c in docs.columns if c != text]
     source = docs.select(F.struct(*columns).alias("row"), F.col(f"`{text}`").alias("text"))
-    numbers = ArrayType(IntegerType())
-    schema = (
-        StructType()
-        .add("rows", ArrayType(source.schema["row"].dataType))
-        .add("ends", numbers)
-        .add("terms", numbers)
-        .add("counts", numbers)
-        .add("words", ArrayType(BinaryType()))
-    )
+    schema = StructType().add("rows", ArrayType(source.schema["row"].dataType))
+    for name in ("ends", "places", "counts"):
+        schema = schema.add(name, ArrayType(IntegerType()))
+    schema = schema.add("words", ArrayType(StringType()))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard = Shard()
+        held, size = [], 0
         for batch in batches:
-            start = 0
-            for i, content in enumerate(batch.column(1).cast(pa.binary()).to_pylist(), 1):
-                shard.add(content)
-                if len(shard.terms) >= shard_entries or i == batch.num_rows:
-                    shard.rows.append(batch.column(0).slice(start, i - start))
-                    start = i
-                if len(shard.terms) >= shard_entries:
-                    yield shard.batch(schema.names)
-                    shard = Shard()
-        if shard.rows:
-            yield shard.batch(schema.names)
+            held.append(batch)
+            size += batch.column(1).nbytes
+            if size >= shard_bytes:
+                yield shard(held, schema.names)
+                held, size = [], 0
+        if held:
+            yield shard(held, schema.names)
 
-    return source.mapInArrow(cut, schema).withColumn("shard", F.monotonically_increasing_id())
+    return source.mapInArrow(cut, schema)
 
 
 def term_matrix(
-    docs: DataFrame, text: str = "text", shard_entries: int = SHARD_ENTRIES
+    docs: DataFrame, text: str = "text", shard_bytes: int = SHARD_BYTES
 ) -> tuple[DataFrame, DataFrame]:
     """(matrix, dictionary): the document-term matrix in shards, and its terms.
 
-    Each matrix row is one shard: ``rows`` holds the documents' other columns, ``ends``
-    where each document's entries end (from 0), ``terms`` and ``counts`` the entries.
-    The dictionary has ``word`` (UTF-8) and its ``term`` number, unique but with gaps.
-    Words end at ASCII white space and keep their case. NULL, empty and blank texts are
-    rows without entries; repeated rows get a row each.
+    Each row of the matrix is one shard: ``rows`` holds the documents' other columns and
+    ``ends`` where the entries of each start and end. Entry i stands for the term
+    ``terms[places[i]]``, which the document has ``counts[i]`` times. The dictionary has
+    each ``word`` of the corpus once, with its ``term``. Words end at ASCII white space
+    and keep their case. NULL, empty and blank texts are rows without entries; repeated
+    rows get a row each.
     """
-    shards = materialise(local_shards(docs, text, shard_entries), "local_shards")
-    used = shards.select("shard", F.posexplode("words").alias("place", "word"))
-    numbered = used.select("word").distinct().withColumn("term", F.monotonically_increasing_id())
-    dictionary = materialise(numbered, "dictionary")
-    found = (
-        used.join(dictionary, "word")
-        .groupBy("shard")
-        .agg(F.array_sort(F.collect_list(F.struct("place", "term"))).alias("found"))
-        .select("shard", F.col("found.term").alias("global"))
-    )
-    matrix = shards.join(found, "shard", "left").select(
-        "rows", "ends", F.transform("terms", lambda t: F.get("global", t)).alias("terms"), "counts"
-    )
-    return materialise(matrix, "term_matrix"), dictionary
+    shards = materialise(cut_shards(docs, text, shard_bytes), "term_shards")
+    words = materialise(shards.select(F.explode("words").alias("word")).distinct(), "words")
+    for seed in itertools.count():
+        # Terms are hashes. Should two words ever share one, all are numbered anew.
+        number = lambda word: F.xxhash64(word, F.lit(seed))
+        dictionary = words.withColumn("term", number("word"))
+        if dictionary.groupBy("term").count().where("count > 1").isEmpty():
+            terms = F.transform("words", number).alias("terms")
+            return shards.select("rows", "ends", "places", "counts", terms), dictionary
 
 
 def row_totals(matrix: DataFrame) -> DataFrame:
@@ -124,7 +109,7 @@ def row_totals(matrix: DataFrame) -> DataFrame:
         return F.struct(
             row.alias("row"),
             F.aggregate(own, F.lit(0).cast("long"), lambda total, n: total + n).alias("n_words"),
-            F.size(F.filter(F.slice("terms", start + 1, size), lambda t: t.isNotNull())).alias("n_distinct"),
+            size.alias("n_distinct"),
         )
 
     rows = matrix.select(F.explode(F.transform("rows", totals)).alias("total"))
@@ -175,7 +160,7 @@ def interactions(judged: DataFrame) -> DataFrame:
     together: a document that fails n filters is removed by each in one n-th of them.
     """
     counts = judged.groupBy("part", "failed", "good", "toxic").agg(F.count("*").alias("n"))
-    orders = [F.lit(list(order)) for order in permutations(FILTERS)]
+    orders = [F.lit(list(order)) for order in itertools.permutations(FILTERS)]
     steps = counts.withColumn("order", F.explode(F.array(*orders))).select(
         "*", F.posexplode("order").alias("place", "filter")
     )

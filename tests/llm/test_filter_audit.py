@@ -75,17 +75,17 @@ def test_interactions_equal_plain_python(spark, tmp_path):
     assert {tuple(r)[:3]: tuple(r)[3:] for r in got} == expected(docs, good, toxic)
 
 
-@pytest.mark.parametrize("entries", [1, 300, 10**9])
-def test_matrix_restores_word_counts(spark, entries):
+@pytest.mark.parametrize("size", [1, 10**9])
+def test_matrix_restores_word_counts(spark, size):
     docs = spark.createDataFrame(rows(), DOCS).where("doc_id < 100")
-    matrix, dictionary = filter_audit.term_matrix(docs, shard_entries=entries)
-    words = {r.term: r.word.decode() for r in dictionary.collect()}
+    matrix, dictionary = filter_audit.term_matrix(docs, shard_bytes=size)
+    words = {r.term: r.word for r in dictionary.collect()}
     assert len(set(words.values())) == len(words)
     seen = {}
     for shard in matrix.collect():
         for i, row in enumerate(shard.rows):
             own = slice(shard.ends[i], shard.ends[i + 1])
-            seen[row.doc_id] = {words[t]: n for t, n in zip(shard.terms[own], shard.counts[own])}
+            seen[row.doc_id] = {words[shard.terms[p]]: n for p, n in zip(shard.places[own], shard.counts[own])}
     for key, text in enumerate(TEXTS):
         own = [w for w in re.split(r"[\x20\x09-\x0D]+", text or "") if w]
         assert seen[key] == {w: own.count(w) for w in set(own)} if len(own) < 1000 else len(seen[key]) == 40_000
