@@ -3,11 +3,24 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellwatch.llm import contamination, filter_audit, packing, quality, repeats, rules, secrets, simhash, token_counts, warc
+from cellwatch.llm import (
+    contamination,
+    filter_audit,
+    packing,
+    personal_data,
+    quality,
+    repeats,
+    rules,
+    secrets,
+    simhash,
+    token_counts,
+    warc,
+)
 from cellwatch.llm.common import bind, read_table
 
 WORD_VOCABULARY = "word_bpe_49k.json"
@@ -66,34 +79,55 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", F.inline("leaks"))
 
 
+def span_report(spans: Column, base: Column, kinds: Iterable[str]) -> Column:
+    """Counts of the ``base`` spans by kind, a digest of them, and all ``spans``, as a struct.
+
+    Spans are written as kind:start:end, joined by commas.
+    """
+    written = lambda spans: F.array_join(
+        F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ","
+    )
+
+    def report(base: Column) -> Column:
+        found = F.transform(base, lambda s: s["kind"])
+        counts = [
+            (F.size(found) - F.size(F.array_remove(found, kind))).cast("long").alias(f"n_{kind}")
+            for kind in kinds
+        ]
+        return F.struct(
+            *counts, F.sha2(written(base), 256).alias("base_sha256"), written(spans).alias("spans")
+        )
+
+    return bind(base, report)
+
+
 def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Secrets of every document: counts per pattern, a digest of their spans, and all spans."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     found = secrets.find_secrets(docs, secrets.train(docs)).select("doc_id", "secrets")
 
-    def written(spans: Column) -> Column:
-        return F.array_join(
-            F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ","
-        )
-
     def report(spans: Column) -> Column:
-        kinds = F.transform(spans, lambda s: s["kind"])
         base = F.filter(spans, lambda s: s["kind"] != secrets.RANDOM)
-        counts = [
-            (F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}")
-            for kind in secrets.PATTERNS
-        ]
-        return F.struct(
-            *counts,
-            F.sha2(written(base), 256).alias("base_sha256"),
-            written(spans).alias("spans"),
-        )
+        return span_report(spans, base, secrets.PATTERNS)
 
     return found.select("doc_id", bind(F.col("secrets"), report).alias("report")).select(
         "doc_id", "report.*"
     )
 
 
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data of every document: counts per pattern, a digest of their spans, and all spans."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = personal_data.find_personal_data(docs, personal_data.train(spark))
+
+    def report(spans: Column) -> Column:
+        return span_report(spans, F.filter(spans, lambda s: s["score"].isNull()), personal_data.KINDS)
+
+    return found.select("doc_id", bind(F.col("personal_data"), report).alias("report")).select(
+        "doc_id", "report.*"
+    )
+
+
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SimHash fingerprint of every document and the group of near copies it belongs to."""
     groups = simhash.near_duplicates(read_table(spark, tables_dir, "documents"))
