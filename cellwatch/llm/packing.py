@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import functools
 import json
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,6 +24,9 @@ from cellwatch.llm.token_counts import BYTE_SYMBOLS
 # digits and other signs with one leading space, then white space.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
+# Runs of white space from this length on: tiktoken's split overflows its stack on a million.
+LONG_SPACE = re.compile(r"\s{100000}")
+
 ID_BYTES = 4
 
 PIECE_SCHEMA = "start long, length long, doc_tokens long, ids binary"
@@ -33,11 +37,14 @@ class IdEncoder:
 
     Reads a byte-level BPE in the tokenizers JSON format, whose ids are its merge
     ranks, and encodes with tiktoken, which gives the same ids several times faster.
+    Texts with very long white space go through tokenizers itself.
     """
 
     def __init__(self, tokenizer_file: str):
         import tiktoken
+        from tokenizers import Tokenizer
 
+        self.library = Tokenizer.from_file(tokenizer_file)
         with open(tokenizer_file, encoding="utf-8") as f:
             spec = json.load(f)
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
@@ -56,7 +63,9 @@ class IdEncoder:
         """Ids of one text; a special token's string becomes that token."""
         if not text:
             return b""
-        if any(s in text for s in self.special):
+        if len(text) >= 100_000 and LONG_SPACE.search(text):
+            ids = self.library.encode(text, add_special_tokens=False).ids
+        elif any(s in text for s in self.special):
             ids = self.coder.encode(text, allowed_special="all")
         else:
             ids = self.coder.encode_ordinary(text)
