@@ -30,6 +30,10 @@ from cellwatch.session import job_dir, shared_dir
 
 SEED = 123
 TRAIN_CAP = 500
+NEIGHBOURS = 5
+# What saved sets and forests depend on besides the rows. Raise the version when the code
+# that makes them changes their content.
+SETTINGS = f"v2 seed={SEED} cap={TRAIN_CAP} k={NEIGHBOURS} grid={forest.GRID_TREES}x{forest.GRID_DEPTH}x{forest.GRID_BINS}"
 VALUE_COLUMNS = ["label", "features"]
 # The fixed rule that stands in for a model when checking the metrics.
 RULE_LOW_SATISFACTION = 4.0
@@ -99,7 +103,7 @@ def index_keep_unseen(
 
 def smote(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every class grown to the majority count with synthetic rows."""
-    return oversampling.smote(assemble_features(spark, tables_dir), k=5, seed=SEED)
+    return oversampling.smote(assemble_features(spark, tables_dir), k=NEIGHBOURS, seed=SEED)
 
 
 def train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -114,34 +118,39 @@ def limit_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 @dataclass
 class Prepared:
-    """Encoding and training sets (features as vectors), and where their models are saved."""
+    """Encoding and training sets (features as vectors), and where their models are saved.
+
+    ``frequencies`` counts the readings of each label on the training side, before oversampling.
+    """
 
     store: ModelStore
     data: str
     encoding: PipelineModel
     train: DataFrame
     test: DataFrame
+    frequencies: dict[float, int]
 
 
 def prepare(rows: DataFrame, folder: str) -> None:
-    """Write the encoding, the capped training side and the test side of oversampled rows."""
+    """Write the encoding, both sides of the oversampled rows, and the frequencies of the labels."""
     model = features.fit_encoding(rows)
     model.save(f"{folder}/encoding")
     assembled = model.transform(rows).select("label", vector_to_array("features").alias("features"))
-    oversampling.smote(assembled, k=5, seed=SEED).write.parquet(f"{folder}/balanced")
+    oversampling.smote(assembled, k=NEIGHBOURS, seed=SEED).write.parquet(f"{folder}/balanced")
     balanced = rows.sparkSession.read.parquet(f"{folder}/balanced")
     train, test = split.train_test_split(balanced, VALUE_COLUMNS, seed=SEED)
     # At most TRAIN_CAP rows in one file and a fixed order, so that forests repeat exactly.
     capped = split.limit_rows(train, VALUE_COLUMNS, TRAIN_CAP, seed=SEED).select(*VALUE_COLUMNS)
     capped.coalesce(1).sortWithinPartitions(*VALUE_COLUMNS).write.parquet(f"{folder}/train")
     test.write.parquet(f"{folder}/test")
+    train.where(~F.col("synthetic")).groupBy("label").count().write.parquet(f"{folder}/frequencies")
 
 
 def prepared(spark: SparkSession, tables_dir: str) -> Prepared:
     """The training sets of the current rows, saved ones if the rows are the same."""
     rows = training_rows(spark, tables_dir)
     store = ModelStore(spark, f"{shared_dir(spark)}/classifier")
-    data = fingerprint(rows)
+    data = f"{fingerprint(rows)} {SETTINGS}"
     folder = store.find("sets", data)
     if folder is None:
         folder = store.new_folder("sets")
@@ -151,7 +160,9 @@ def prepared(spark: SparkSession, tables_dir: str) -> Prepared:
     def vectors(side: str) -> DataFrame:
         return spark.read.parquet(f"{folder}/{side}").withColumn("features", array_to_vector("features"))
 
-    return Prepared(store, data, PipelineModel.load(f"{folder}/encoding"), vectors("train"), vectors("test"))
+    frequencies = {r["label"]: r["count"] for r in spark.read.parquet(f"{folder}/frequencies").collect()}
+    encoding = PipelineModel.load(f"{folder}/encoding")
+    return Prepared(store, data, encoding, vectors("train"), vectors("test"), frequencies)
 
 
 @dataclass
@@ -180,6 +191,17 @@ def tuned(spark: SparkSession, sets: Prepared, retrain: bool = False) -> Tuned:
     return Tuned(RandomForestClassificationModel.load(f"{folder}/forest"), spark.read.parquet(f"{folder}/grid"))
 
 
+def for_readings(model: RandomForestClassificationModel, sets: Prepared) -> RandomForestClassificationModel:
+    """The forest with thresholds that undo the oversampling.
+
+    It learned from classes of equal size, so it expects rare types as often as common
+    ones. Readings arrive with the types' real frequencies: the class whose probability
+    times frequency is largest wins. A type without a training reading counts as half of one.
+    """
+    counts = [sets.frequencies.get(float(label), 0.5) for label in range(model.numClasses)]
+    return model.copy().setThresholds([min(counts) / count for count in counts])
+
+
 def random_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A 20-tree, depth-5 forest trained on the capped side and saved, scoring every test row."""
     sets = prepared(spark, tables_dir)
@@ -214,10 +236,10 @@ def _scored_test(sets: Prepared, model: RandomForestClassificationModel) -> Data
 def predict(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Test readings scored by the tuned forest, with true and predicted type names.
 
-    Rows that oversampling made up are left out.
+    Rows that oversampling made up are left out, and the forest's expectations follow.
     """
     sets = prepared(spark, tables_dir)
-    return _scored_test(sets, tuned(spark, sets).forest).where(~F.col("synthetic")).select(
+    return _scored_test(sets, for_readings(tuned(spark, sets).forest, sets)).where(~F.col("synthetic")).select(
         "label", "prediction", "ComplaintType", "predicted_type"
     )
 
