@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cellwatch.operators.anomaly import WEAK_SIGNAL_DBM
 from cellwatch.operators.decode import decode_payload, distinct_hub_messages
 from cellwatch.schemas import GEO_SCHEMA
 
@@ -57,3 +60,37 @@ def last_positions(readings: DataFrame, located: DataFrame) -> DataFrame:
     )
     found = events.withColumn("place", F.last("place", ignorenulls=True).over(so_far))
     return found.where("step = 2").select("reading.*", "place.*")
+
+
+def coverage_tiles(readings: DataFrame, coarsest: int = 4, finest: int = 12) -> DataFrame:
+    """Readings, mean signal and share of weak signals per map tile, on every zoom level.
+
+    Level z has 2^z by 2^z tiles in Mercator projection. Readings are summed up once, on
+    the finest level; a coarser tile adds up the tiles that it covers. Readings without a
+    signal or a place on that map are left out.
+    """
+    radians = F.radians("Latitude")
+    across = (F.col("Longitude") + 180) / 360
+    down = (1 - F.log(F.tan(radians) + 1 / F.cos(radians)) / math.pi) / 2
+    placed = readings.where(
+        "SignalStrength IS NOT NULL AND NOT isnan(SignalStrength) AND Latitude BETWEEN -85 AND 85"
+        " AND Longitude >= -180 AND Longitude < 180 AND NOT (Latitude = 0 AND Longitude = 0)"
+    )
+    tiles = placed.groupBy(
+        F.floor(across * 2**finest).cast("int").alias("x"), F.floor(down * 2**finest).cast("int").alias("y")
+    ).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("SignalStrength").alias("signal"),
+        F.count_if(F.col("SignalStrength") < WEAK_SIGNAL_DBM).alias("weak"),
+    )
+    levels = F.explode(F.sequence(F.lit(coarsest), F.lit(finest))).alias("Zoom")
+    covering = lambda c: F.expr(f"shiftright({c}, {finest} - Zoom)")
+    return (
+        tiles.select("*", levels)
+        .groupBy("Zoom", covering("x").alias("TileX"), covering("y").alias("TileY"))
+        .agg(
+            F.sum("n").alias("Readings"),
+            (F.sum("signal") / F.sum("n")).alias("AvgSignalStrength"),
+            (F.sum("weak") / F.sum("n")).alias("WeakShare"),
+        )
+    )

@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from cellwatch.operators import quality
 from cellwatch.plans.common import PARSE_TIME_SQL, SILVER_SQL, bronze, legacy_bronze, silver
 
 
-def expect_or_drop(spark: SparkSession, tables_dir: str) -> DataFrame:
+def expect_or_drop(
+    spark: SparkSession, tables_dir: str, failures: Observation | str = "rule_failures"
+) -> DataFrame:
     """Raw bronze rows that pass the three range rules.
 
-    Per-rule failure counts ride along as observed metrics named
-    ``rule_failures`` (see ``quality.rule_failure_counts`` for a table).
+    Per-rule failure counts ride along as observed metrics. Pass an Observation as
+    ``failures`` to read them with ``failures.get`` after an action on the result
+    (``quality.rule_failure_counts`` gives them as a table).
     """
-    raw = quality.observe_rule_failures(bronze(spark, tables_dir), "rule_failures")
+    raw = quality.observe_rule_failures(bronze(spark, tables_dir), failures)
     return quality.expect_or_drop(raw)
 
 

@@ -12,6 +12,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from cellwatch.operators import anomaly, star
 from cellwatch.operators.decode import (
@@ -21,7 +22,7 @@ from cellwatch.operators.decode import (
     geo_decode,
     select_topic,
 )
-from cellwatch.operators.quality import VARIANT_RULES, silver_clean, silver_clean_variant
+from cellwatch.operators.quality import VARIANT_RULES, silver_clean
 from cellwatch.plans.common import PARSE_TIME_SQL, SILVER_SQL, bronze, legacy_bronze, silver_sql
 from cellwatch.plans.gold import NETWORK_HEALTH_SQL
 from cellwatch.plans.star import fact_metrics_sql
@@ -189,14 +190,26 @@ def keep_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     return f.read_append(layers.SILVER, None)
 
 
-def keep_silver_variant(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Append legacy readings that pass the variant rules to a silver table; NULLs stay."""
-    apply_job_conf(spark)
-    f = _flow(spark, "silver_variant")
+def start_silver_variant(f: layers.LayeredFlow, tables_dir: str) -> StreamingQuery:
+    """Append legacy readings that pass the flow's rules to silver, failures of each rule observed."""
     legacy = table_stream(
-        spark, table_path(tables_dir, "legacy_readings"), LEGACY_READING_SCHEMA, landed_file=True
+        f.spark, table_path(tables_dir, "legacy_readings"), LEGACY_READING_SCHEMA, landed_file=True
     )
-    f.start_append(layers.SILVER, silver_clean_variant(legacy))
+    return f.start_append(layers.SILVER, f.clean(legacy))
+
+
+def variant_flow(spark: SparkSession) -> layers.LayeredFlow:
+    """A flow with the variant rules, whose silver keeps rows with missing fields."""
+    return _flow(spark, "silver_variant", rules=VARIANT_RULES, keep_nulls=True)
+
+
+def keep_silver_variant(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append legacy readings that pass the variant rules to a silver table; NULLs stay.
+
+    Each micro-batch reports how many rows failed each rule; ``flow.rule_failures`` reads it.
+    """
+    f = variant_flow(spark)
+    start_silver_variant(f, tables_dir)
     return f.read_append(layers.SILVER, None)
 
 

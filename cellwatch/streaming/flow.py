@@ -84,6 +84,20 @@ SATISFACTION_VS_DROP = (
 )
 
 
+# Name of the observed failure counts of a silver query.
+RULE_FAILURES = "silver_rule_failures"
+
+
+def rule_failures(query: StreamingQuery) -> dict[str, int]:
+    """Rows seen by a silver query, and rows that failed each rule, over its recent micro-batches."""
+    total: dict[str, int] = {}
+    for progress in query.recentProgress:
+        seen = progress.observedMetrics.get(RULE_FAILURES)
+        for name, count in (seen.asDict() if seen else {}).items():
+            total[name] = total.get(name, 0) + (count or 0)
+    return total
+
+
 class LayeredFlow:
     """Tables of one deployment under ``root``, and the queries that fill them."""
 
@@ -142,7 +156,7 @@ class LayeredFlow:
 
     def clean(self, bronze: DataFrame) -> DataFrame:
         """Silver rows of a bronze stream, failures of each rule observed per batch."""
-        parsed = observe_rule_failures(with_parsed_time(bronze), "silver_rule_failures", self.rules)
+        parsed = observe_rule_failures(with_parsed_time(bronze), RULE_FAILURES, self.rules)
         return expect_or_drop(parsed if self.keep_nulls else drop_null_subset(parsed), self.rules)
 
     def start_silver(self, bronze_spec: TableSpec = BRONZE) -> StreamingQuery:

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
+
 from pyspark.sql import functions as F
 
-from cellwatch.plans.streams import merge_readings
-from cellwatch.schemas import LEGACY_READING_SCHEMA, READING_COLUMNS, READING_SCHEMA
+from cellwatch.plans.streams import geo_stream, merge_readings
+from cellwatch.schemas import GEO_SCHEMA, LEGACY_READING_SCHEMA, READING_COLUMNS, READING_SCHEMA
 from cellwatch.sources.tables import sql_scan, stream_path, table_path
-from cellwatch.sources.topic import kafka_options
+from cellwatch.sources.topic import hub_source, kafka_options
+from cellwatch.streaming import flow as layers
 from tests.rows import GOLDEN
 
 
@@ -46,3 +49,44 @@ def test_merge_keeps_old_files_and_nulls_the_new_column(spark):
     assert merged.columns == READING_COLUMNS
     assert merged.count() == 7
     assert merged.filter(F.col("ComplaintID").isNull()).count() == 4
+
+
+@pytest.fixture()
+def ticks(spark):
+    """A connector stream in place of a broker: Spark's own numbered rows, ten per batch."""
+    return hub_source(spark, "rate-micro-batch", {"rowsPerBatch": "10", "numPartitions": "2"})
+
+
+def test_any_stream_with_topic_columns_feeds_bronze(spark, ticks):
+    number = F.col("value").cast("string")
+    messages = ticks.select(
+        F.lit(None).cast("binary").alias("key"),
+        F.concat(F.lit('{"DeviceID": "Device_'), number, F.lit('", "SignalStrength": -70}')).cast("binary").alias("value"),
+        F.lit("telemetry.readings").alias("topic"),
+        F.lit(0).alias("partition"),
+        F.floor(F.col("value") / 2).alias("offset"),
+        "timestamp",
+        F.lit(0).alias("timestampType"),
+    )
+    flow = layers.LayeredFlow(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    flow.start_bronze(messages)
+    rows = flow.read_append(layers.BRONZE, READING_SCHEMA).collect()
+    # Two rows share each offset here, as a message delivered twice would.
+    assert len(rows) == 5 and all(r.DeviceID.startswith("Device_") and r.SignalStrength == -70 for r in rows)
+
+
+def test_any_stream_with_hub_columns_feeds_the_geo_table(spark, ticks):
+    number = F.col("value").cast("string")
+    messages = ticks.select(
+        F.concat(F.lit('{"DeviceID": "Device_'), number, F.lit('", "Latitude": 48.5}')).cast("binary").alias("body"),
+        F.lit("0").alias("partition"),
+        number.alias("offset"),
+        F.col("value").alias("sequenceNumber"),
+        F.col("timestamp").alias("enqueuedTime"),
+        F.lit(None).cast("string").alias("publisher"),
+        F.lit(None).cast("string").alias("partitionKey"),
+    )
+    flow = layers.LayeredFlow(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    flow.start_append(layers.BRONZE, geo_stream(messages))
+    rows = flow.read_append(layers.BRONZE, GEO_SCHEMA).collect()
+    assert len(rows) == 10 and {r.Latitude for r in rows} == {48.5}
