@@ -48,6 +48,36 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), SPACE_CLASS), "")
 
 
+# Items that one inner pass of ``scan`` handles.
+SCAN_BLOCK = 256
+
+
+def scan(items: Column, state: Column, step: Callable[[Column, Column], Column], kind: str) -> Column:
+    """What ``step`` makes of each item, as an array, with a state handed on between them.
+
+    ``step`` takes state and item and returns a struct of ``state`` and ``out``; ``kind`` is
+    the type of ``out``. Arrays can't be appended to in place, so results are gathered in
+    blocks: the time for n items grows with n rather than its square, up to many thousands.
+    """
+    none = F.array().cast(f"array<{kind}>")
+
+    def add(held: Column, item: Column) -> Column:
+        done = step(held["state"], item)
+        return bind(
+            done, lambda d: F.struct(d["state"].alias("state"), F.concat(held["out"], F.array(d["out"])).alias("out"))
+        )
+
+    def add_block(held: Column, block: Column) -> Column:
+        own = F.slice(items, block * SCAN_BLOCK + 1, F.lit(SCAN_BLOCK))
+        first = F.struct(held["state"].alias("state"), none.alias("out"))
+        join = lambda d: F.struct(d["state"].alias("state"), F.concat(held["out"], d["out"]).alias("out"))
+        return F.aggregate(own, first, add, join)
+
+    last = F.floor((F.size(items) - 1) / SCAN_BLOCK).cast("int")
+    blocks = F.when(F.size(items) > 0, F.sequence(F.lit(0), last)).otherwise(F.array().cast("array<int>"))
+    return F.aggregate(blocks, F.struct(state.alias("state"), none.alias("out")), add_block, lambda d: d["out"])
+
+
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body`` of a value that is computed once, however often ``body`` uses it.
 

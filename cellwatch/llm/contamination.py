@@ -40,8 +40,10 @@ def normal_words(text: str | None) -> list[str]:
 class SeedIndex(dict):
     """Seeds of a block of benchmark items; as a dictionary, it numbers their words."""
 
-    def __init__(self, items: list[tuple[int, str]]):
-        texts = {item: normal_words(text) for item, text in items}
+    def __init__(self, items: list[tuple[int | None, str]]):
+        # Items are told apart by their place, as ids may be missing or repeat.
+        self.names = [name for name, _ in items]
+        texts = {item: normal_words(text) for item, (_, text) in enumerate(items)}
         texts = {item: own for item, own in texts.items() if own}
         vocabulary = {w for own in texts.values() for w in own}
         self.ids = {w: i for i, w in enumerate(sorted(vocabulary), 1)}
@@ -117,16 +119,15 @@ class SeedIndex(dict):
             if window[i] >= SIMILARITY * need:
                 best[item] = max(best.get(item, (0, 0, 0)), (int(window[i]), -(low + shift + i), need))
         return [
-            {"item_id": item, "start": -start, "words": need, "matches": matches}
+            {"item_id": self.names[item], "start": -start, "words": need, "matches": matches}
             for item, (matches, start, need) in sorted(best.items())
         ]
 
 
-def blocks(benchmark: DataFrame, item: str, text: str) -> Iterator[list[tuple[int, str]]]:
+def blocks(benchmark: DataFrame, item: str, text: str) -> Iterator[list[tuple[int | None, str]]]:
     """The benchmark in blocks of at most ``BLOCK_WORDS`` words (or one longer item)."""
     block, size = [], 0
-    rows = benchmark.where(F.col(item).isNotNull() & F.col(text).isNotNull())
-    for row in rows.select(item, text).toLocalIterator():
+    for row in benchmark.where(F.col(text).isNotNull()).select(item, text).toLocalIterator():
         count = len(row[1].split())
         if block and size + count > BLOCK_WORDS:
             yield block
@@ -159,8 +160,8 @@ def find_leaks(
     An overlap is a window of 25 words (the whole item if shorter) of which at least
     80 % agree at the same positions, ignoring case and punctuation. Documents pass
     through once for all blocks and are never shuffled. NULL and empty texts or items
-    match nothing; of items with equal ids the last counts; repeated documents are
-    judged one by one. ``leaks`` is replaced if it exists.
+    match nothing. Items are searched one by one, also those without an id or with that of
+    another, and so are repeated documents. ``leaks`` is replaced if it exists.
     """
     context = docs.sparkSession.sparkContext
     found = [

@@ -68,8 +68,11 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rule_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rule metrics and verdict of every document."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    judged = rules.apply_rules(docs).select("doc_id", "rule_report.*")
-    return judged.select("doc_id", "metrics.*", "base_failed", "kept", "failed_rules")
+    judged = rules.apply_rules(docs).select("doc_id", "rule_report.*").select("*", "metrics.*")
+    further = ["n_lines", "n_stop_words", "failed_rules"]
+    return judged.drop("metrics").select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", *further
+    )
 
 
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -118,6 +118,16 @@ def test_leaks_tolerate_substitutions(spark):
     assert contamination.find_leaks(spark.createDataFrame(docs, DOCS), benchmark.limit(0)).count() == 24
 
 
+@pytest.mark.parametrize("block", [contamination.BLOCK_WORDS, 50])
+def test_items_with_equal_or_missing_ids_are_all_searched(spark, monkeypatch, block):
+    monkeypatch.setattr(contamination, "BLOCK_WORDS", block)
+    texts = [" ".join(prose(400 + i, 40)) for i in range(4)]
+    benchmark = spark.createDataFrame(list(zip([7, 7, None, None], texts)), "item_id long, text string")
+    docs = spark.createDataFrame([(i, f"before {t} after", "x") for i, t in enumerate(texts)], DOCS)
+    found = {r.doc_id: [x.item_id for x in r.leaks] for r in contamination.find_leaks(docs, benchmark).collect()}
+    assert found == {0: [7], 1: [7], 2: [None], 3: [None]}
+
+
 def test_archives_round_trip(spark):
     pages = [(9, "u", "same " * 40), (4, None, "same " * 40), (6, "a\r\nb", "same " * 40),
              (1, "u", None), (2, "u", "x"), (3, "u", "x"), (5, "u", "é" * 60 + "\r\n\r\n")]
