@@ -27,6 +27,8 @@ BEFORE = LENGTH - GRAM  # bytes of surroundings before the anchor
 WIDTH = BEFORE + LENGTH
 STARTS = BEFORE + 1  # strings around an anchor, by their first byte
 PAD = b"\xff"  # never occurs in UTF-8, so padded strings never match whole ones
+# Strings whose anchors are looked for at once, which bounds the memory for a long text.
+BLOCK = 1 << 20
 # Surroundings merged by one task at a time.
 TASK_ROWS = 20_000
 # An anchor with more surroundings than this is split over tasks, by bands of string starts:
@@ -52,9 +54,18 @@ def sliding(values: np.ndarray, width: int, pick) -> np.ndarray:
 
 def anchors(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     """Position and hash of the anchors of all 200-byte strings in ``data``."""
+    parts = [(np.empty(0, np.int64), np.empty(0, np.uint64))]
+    for start in range(0, len(data) - LENGTH + 1, BLOCK):
+        at, hashes = _block_anchors(data[start : start + BLOCK + LENGTH - 1])
+        parts.append((at + start, hashes))
+    at, hashes = (np.concatenate(p) for p in zip(*parts))
+    # Neighbouring blocks may name the same anchor.
+    at, first = np.unique(at, return_index=True)
+    return at, hashes[first]
+
+
+def _block_anchors(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     count = len(data) - GRAM + 1
-    if len(data) < LENGTH:
-        return np.empty(0, np.int64), np.empty(0, np.uint64)
     eights = np.ndarray((len(data) - 7,), "<u8", data, strides=(1,)).astype(np.uint64)
     hashes = np.zeros(count, np.uint64)
     for i, factor in enumerate(FACTORS):
@@ -67,10 +78,16 @@ def anchors(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     return at, hashes[at]
 
 
-def surroundings(data: bytes, at: list[int]) -> list[bytes]:
+def surroundings(data: bytes, at: list[int]) -> Iterator[bytes]:
     """The bytes around each anchor that its strings can reach, padded at the text's ends."""
     padded = PAD * BEFORE + data + PAD * LENGTH
-    return [padded[p : p + WIDTH] for p in at]
+    return (padded[p : p + WIDTH] for p in at)
+
+
+def joined_runs(first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Overlapping and touching runs, in ascending order, as one each."""
+    new = np.r_[True, first[1:] > last[:-1] + 1][: len(first)]
+    return first[new], last[np.r_[new[1:], True][: len(last)]]
 
 
 def merge_orders(rows: np.ndarray, groups: np.ndarray) -> np.ndarray:
@@ -111,31 +128,40 @@ MARKS = "doc binary, first long, last long"
 
 
 def _find_anchors(docs: DataFrame) -> DataFrame:
-    """(doc, at, anchor, around): every anchor with a digest of its surroundings."""
+    """(doc, at, last, anchor, around, times): every anchor with a digest of its surroundings.
+
+    Surroundings that a text holds several times are listed once, with their number. All
+    strings around them are repeats, which follow as runs (``at`` to ``last``) without an
+    anchor: a text that repeats one character gives two rows instead of one per byte.
+    """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import xxhash
 
         for batch in batches:
-            row, places, hashes, around = [], [], [], []
             for i, data in enumerate(batch.column(1).to_pylist()):
-                at, found = anchors(data)
-                row.append(np.full(len(at), i))
-                places.append(at)
-                hashes.append(found)
-                around.extend(map(xxhash.xxh64_intdigest, surroundings(data, at.tolist())))
-            if row:
+                at, anchor = anchors(data)
+                digests = map(xxhash.xxh64_intdigest, surroundings(data, at.tolist()))
+                around = np.fromiter(digests, np.uint64, len(at))
+                _, one, kind, times = np.unique(around, return_index=True, return_inverse=True, return_counts=True)
+                copies = at[times[kind] > 1]
+                first, last = joined_runs(copies - BEFORE, copies)
+                rest = len(first)
+                nothing = pa.nulls(rest, pa.int64())
+                whole = lambda values: pa.array(values.astype(np.int64))
                 yield pa.RecordBatch.from_arrays(
                     [
-                        batch.column(0).take(pa.array(np.concatenate(row).astype(np.int64))),
-                        pa.array(np.concatenate(places).astype(np.int64)),
-                        pa.array(np.concatenate(hashes).view(np.int64)),
-                        pa.array(np.array(around, np.uint64).view(np.int64)),
+                        batch.column(0).take(pa.array(np.full(len(one) + rest, i))),
+                        whole(np.r_[at[one], first]),
+                        pa.concat_arrays([pa.nulls(len(one), pa.int64()), whole(last)]),
+                        pa.concat_arrays([whole(anchor[one].view(np.int64)), nothing]),
+                        pa.concat_arrays([whole(around[one].view(np.int64)), nothing]),
+                        pa.concat_arrays([whole(times), nothing]),
                     ],
-                    names=["doc", "at", "anchor", "around"],
+                    names=["doc", "at", "last", "anchor", "around", "times"],
                 )
 
-    return docs.mapInArrow(find, "doc binary, at long, anchor long, around long")
+    return docs.mapInArrow(find, "doc binary, at long, last long, anchor long, around long, times long")
 
 
 def _fetch(wanted: DataFrame) -> DataFrame:
@@ -250,16 +276,18 @@ def find_repeats(texts: DataFrame, crowd: int = CROWD) -> DataFrame:
     merge. Anchors with more than ``crowd`` different surroundings are split over tasks.
     """
     source = texts.where(F.octet_length("data") >= LENGTH)
-    found = materialise(_find_anchors(source), "anchors")
+    everything = materialise(_find_anchors(source), "anchors")
+    within = everything.where("anchor IS NULL").select("doc", F.col("at").alias("first"), "last")
+    found = everything.where("anchor IS NOT NULL").drop("last")
     again = counted(
-        found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"),
+        found.groupBy("anchor").agg(F.sum("times").alias("n")).where("n > 1").select("anchor"),
         "repeated_anchors",
     )
     shared = materialise(found.join(again, "anchor"), "shared_anchors")
 
     kinds = counted(
         shared.groupBy("anchor", "around").agg(
-            F.count("*").alias("n"), F.min(F.struct("doc", "at")).alias("one")
+            F.sum("times").alias("n"), F.min(F.struct("doc", "at")).alias("one")
         ),
         "anchor_kinds",
     )
@@ -277,7 +305,7 @@ def find_repeats(texts: DataFrame, crowd: int = CROWD) -> DataFrame:
     )
     around = materialise(_fetch(source.join(wanted, "doc")), "surroundings")
     crowded = mixed.where(F.col("kinds") > crowd).select("anchor")
-    marks = whole
+    marks = whole.unionByName(within)
     if not crowded.isEmpty():
         marks = marks.unionByName(_split_crowds(around.join(crowded, "anchor", "left_semi")))
         around = around.join(crowded, "anchor", "left_anti")

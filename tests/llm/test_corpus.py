@@ -93,6 +93,16 @@ def test_repeats_equal_brute_force(spark, crowd):
         assert row.n_spans == np.count_nonzero(gone[:-1] & ~np.r_[False, gone[:-2]][: len(data)])
 
 
+def test_repeats_inside_long_repetitive_texts(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "BLOCK", 5000)
+    random_text = " ".join(prose(70, 400))
+    texts = ["a" * 3_000_000, "ab" * 200_000 + "end", "a" * 150 + "b", random_text * 9, random_text[:2000] + "!" + random_text[100:900]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: (r.kept.decode(), r.n_spans) for r in repeats.drop_repeats(docs).collect()}
+    # The last text shares all but the strings across its own joint.
+    assert got == {0: ("", 1), 1: ("end", 1), 2: (texts[2], 0), 3: ("", 1), 4: ("!", 2)}
+
+
 def test_repeats_with_shared_and_missing_keys(spark):
     once, twice = " ".join(prose(6, 90)), " ".join(prose(7, 90))
     rows = [(1, once), (1, twice), (None, twice), (None, "short"), (2, None)]
