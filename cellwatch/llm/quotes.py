@@ -65,7 +65,7 @@ def passages(text: Column) -> Column:
 
 def passage_hash(body: Column) -> Column:
     """Digest of a passage without regard to case and white space."""
-    return F.sha2(F.lower(F.trim(F.regexp_replace(body, r"\s+", " "))), 256)
+    return F.unhex(F.md5(F.lower(F.trim(F.regexp_replace(body, r"\s+", " ")))))
 
 
 def parts(body: Column) -> Column:

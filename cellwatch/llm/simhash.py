@@ -25,6 +25,8 @@ BITS = 64
 SEED = 42
 # Lowest bit of the pattern that the nodes of each level share, from the top.
 SHIFTS_PER_LEVEL = (48, 32, 16, 0)
+# Fingerprints that share a pattern, above which their group is split by further bits.
+CROWD = 50_000
 # Node pairs compared at once.
 CHUNK = 1 << 20
 
@@ -71,6 +73,20 @@ def block_masks(distance: int) -> list[int]:
     return [a | b for a, b in combinations(blocks, 2)]
 
 
+def finer_masks(mask: int, distance: int) -> list[int]:
+    """``mask`` with one of ``distance`` + 1 blocks of the other bits each.
+
+    Fingerprints within ``distance`` bits that agree on ``mask`` agree on one of them too.
+    """
+    free = [b for b in range(BITS) if not mask >> b & 1]
+    return [mask | sum(1 << b for b in free[i :: distance + 1]) for i in range(distance + 1)]
+
+
+def signed(mask: int) -> int:
+    """A 64-bit mask as Spark's signed long."""
+    return mask - (1 << BITS) if mask >> (BITS - 1) else mask
+
+
 def gray_rank(codes: np.ndarray) -> np.ndarray:
     """Position of each code in the Gray sequence."""
     rank = codes.copy()
@@ -149,26 +165,33 @@ def link_fingerprints(prints: DataFrame, distance: int = 3) -> DataFrame:
     """(a, b): links that connect all distinct fingerprints within ``distance`` bits.
 
     ``prints`` holds distinct values of ``fingerprint``. Chains keep their connection,
-    but a group returns one link per member, not all its pairs.
+    but a group returns one link per member, not all its pairs. A crowded group is filed
+    again by further bits, so that it spreads over tasks without losing a link.
     """
-    masks = F.array(*[F.lit(m - (1 << BITS) if m >> (BITS - 1) else m) for m in block_masks(distance)])
+    files = block_masks(distance)
+    masks = F.lit([signed(m) for m in files])
+    finer = F.array(*[F.lit([signed(f) for f in finer_masks(m, distance)]) for m in files])
     filed = prints.select(
         "fingerprint", F.posexplode(masks).alias("file", "mask")
     ).withColumn("pattern", F.col("fingerprint").bitwiseAND(F.col("mask")))
-    again = filed.groupBy("file", "pattern").agg(F.count("*").alias("n")).where("n > 1").drop("n")
-    shared = filed.join(counted(again, "shared_patterns"), ["file", "pattern"]).select("file", "pattern", "fingerprint")
+    again = filed.groupBy("file", "pattern").agg(F.count("*").alias("n")).where("n > 1")
+    joined = filed.join(counted(again, "shared_patterns"), ["file", "pattern"])
+    parts = F.when(F.col("n") > CROWD, F.get(finer, F.col("file"))).otherwise(F.array("mask"))
+    shared = joined.select("file", "fingerprint", F.posexplode(parts).alias("part", "mask")).select(
+        "file", "part", F.col("fingerprint").bitwiseAND(F.col("mask")).alias("pattern"), "fingerprint"
+    )
 
     def search(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         codes = rows["fingerprint"].to_numpy(np.int64).view(np.uint64)
         codes = codes[np.argsort(gray_rank(codes))]
         members, roots = spanning_links(codes, distance)
-        signed = codes.view(np.int64)
-        return pd.DataFrame({"a": signed[members], "b": signed[roots]})
+        values = codes.view(np.int64)
+        return pd.DataFrame({"a": values[members], "b": values[roots]})
 
     # The rows are few bytes but much work, so their number of tasks is set here.
     tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = shared.repartition(tasks, "file", "pattern")
-    return dealt.groupBy("file", "pattern").applyInPandas(search, "a long, b long")
+    group = ["file", "part", "pattern"]
+    return shared.repartition(tasks, *group).groupBy(*group).applyInPandas(search, "a long, b long")
 
 
 def near_duplicates(

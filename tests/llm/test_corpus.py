@@ -37,6 +37,32 @@ def test_close_pairs_equal_all_pairs():
     assert found == {(a, b) for a, b in zip(*np.nonzero((apart > 0) & (apart <= 3))) if a < b}
 
 
+@pytest.mark.parametrize("crowd", [simhash.CROWD, 1])
+def test_links_connect_all_close_fingerprints(spark, monkeypatch, crowd):
+    monkeypatch.setattr(simhash, "CROWD", crowd)
+    rng = np.random.default_rng(4)
+    codes = rng.integers(0, 2**64, 30, dtype=np.uint64)
+    for _ in range(6):
+        codes = np.unique(np.concatenate([codes, codes ^ (np.uint64(1) << rng.integers(0, 64, len(codes), dtype=np.uint64))]))[:900]
+    prints = spark.createDataFrame([(int(c),) for c in codes.view(np.int64)], "fingerprint long")
+    root = list(range(len(codes)))
+
+    def find(i):
+        while root[i] != i:
+            i = root[i]
+        return i
+
+    near = np.bitwise_count(codes[:, None] ^ codes[None, :]) <= 3
+    for a, b in zip(*np.nonzero(np.triu(near, 1))):
+        root[find(int(a))] = find(int(b))
+    got = connected_components(simhash.link_fingerprints(prints)).collect()
+    group = {r.node: r.component for r in got}
+    values = codes.view(np.int64).tolist()
+    label = [group.get(v, v) for v in values]
+    same = lambda keys: {frozenset(v for v, k in zip(values, keys) if k == key) for key in set(keys)}
+    assert same(label) == same([find(i) for i in range(len(codes))])
+
+
 def test_near_duplicate_groups(spark):
     long = prose(1, 400)
     near = [*long[:200], "changed", *long[201:]]
