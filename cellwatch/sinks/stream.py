@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from cellwatch.session import remove_dir
 from cellwatch.sources.tables import read_if_exists
 
 AVAILABLE_NOW = "available_now"
@@ -75,6 +76,7 @@ def snapshot_sink(
     fmt: str = "parquet",
     query_name: str | None = None,
     on_snapshot: Callable[[DataFrame, int], None] | None = None,
+    shape: Callable[[DataFrame], DataFrame] | None = None,
 ) -> StreamingQuery:
     """Replace the table with the whole aggregate on every trigger.
 
@@ -85,9 +87,12 @@ def snapshot_sink(
     nothing, so each batch id is published once. ``on_snapshot`` runs on
     each new snapshot before it is committed (for example to push it to a
     dashboard), so a failure in between repeats the push rather than
-    losing it.
+    losing it. ``shape`` turns the aggregate into the rows of the table by
+    steps that a stream can't take, such as windows over ordered rows; the
+    aggregate is written first, as reading it twice would update its state
+    twice. Such tables are plain Parquet in either format.
     """
-    if fmt == "delta":
+    if fmt == "delta" and shape is None:
         writer = (
             df.writeStream.format("delta")
             .outputMode("complete")
@@ -102,7 +107,13 @@ def snapshot_sink(
         if log is not None and log.filter(F.col("batch_id") == batch_id).limit(1).count() > 0:
             return
         folder = f"snapshot-{batch_id:012d}-{uuid.uuid4().hex[:8]}"
-        batch.write.parquet(f"{path}/{folder}")
+        if shape is None:
+            batch.write.parquet(f"{path}/{folder}")
+        else:
+            held = f"{path}/aggregate-{batch_id:012d}-{uuid.uuid4().hex[:8]}"
+            batch.write.parquet(held)
+            shape(spark.read.schema(batch.schema).parquet(held)).write.parquet(f"{path}/{folder}")
+            remove_dir(spark, held)
         if on_snapshot is not None:
             on_snapshot(spark.read.parquet(f"{path}/{folder}"), batch_id)
         spark.createDataFrame([(batch_id, folder)], "batch_id long, folder string").coalesce(

@@ -177,9 +177,12 @@ class LayeredFlow:
         spec: TableSpec,
         aggregate: DataFrame,
         on_snapshot: Callable[[DataFrame, int], None] | None = None,
+        shape: Callable[[DataFrame], DataFrame] | None = None,
     ) -> StreamingQuery:
         t = self.table(spec)
-        q = snapshot_sink(aggregate, t.path, t.checkpoint, trigger=self.trigger, on_snapshot=on_snapshot)
+        q = snapshot_sink(
+            aggregate, t.path, t.checkpoint, trigger=self.trigger, on_snapshot=on_snapshot, shape=shape
+        )
         return self._finish(q)
 
     def start_dimensions(self, silver: DataFrame | None = None) -> list[StreamingQuery]:

@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellwatch.session import remove_dir
 from cellwatch.sources.tables import read_if_exists
 
 
@@ -78,16 +79,34 @@ class StreamTable:
             return self._live
         gen = self.current_generation()
         if gen is None:
-            gen = f"gen-{uuid.uuid4().hex[:12]}"
-            _CREATED.add(f"{self.base}/{gen}")
-            self._append_log(gen, "live")
-            meta = {"name": self.spec.name, "tier": self.spec.tier, "comment": self.spec.comment}
-            self.spark.createDataFrame([(json.dumps(meta),)], "value string").coalesce(
-                1
-            ).write.mode("ignore").text(f"{self.base}/{gen}/_table")
+            gen = self._create()
         self._live = gen
         return gen
 
+    def _create(self, rows: DataFrame | None = None) -> str:
+        """A new live generation with its metadata, holding ``rows`` from the start if given."""
+        gen = f"gen-{uuid.uuid4().hex[:12]}"
+        _CREATED.add(f"{self.base}/{gen}")
+        if rows is not None:
+            rows.write.parquet(f"{self.base}/{gen}/data")
+        self._append_log(gen, "live")
+        meta = {"name": self.spec.name, "tier": self.spec.tier, "comment": self.spec.comment}
+        self.spark.createDataFrame([(json.dumps(meta),)], "value string").coalesce(
+            1
+        ).write.mode("ignore").text(f"{self.base}/{gen}/_table")
+        return gen
+
+    def replace(self, rows: DataFrame) -> None:
+        """Put ``rows``, which may be read from the table itself, in place of what it holds.
+
+        Readers see the old rows until the new ones are complete. The old generation then
+        goes with its checkpoint, so a stream that fills the table starts from the beginning.
+        """
+        old = self.current_generation()
+        self._live = self._create(rows)
+        if old is not None:
+            self._delete(f"{self.base}/{old}")
+
     def exists(self) -> bool:
         return self.current_generation() is not None
 
@@ -102,11 +121,7 @@ class StreamTable:
     def _delete(self, folder: str) -> None:
         """Delete a generation's data and checkpoint if this process created it."""
         if folder in _CREATED:
-            jvm = self.spark.sparkContext._jvm
-            path = jvm.org.apache.hadoop.fs.Path(folder)
-            path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()).delete(
-                path, True
-            )
+            remove_dir(self.spark, folder)
             _CREATED.discard(folder)
 
     @property
