@@ -28,6 +28,8 @@ RANDOM = "random"
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-"
 SAMPLE_PATTERN = r"[A-Za-z0-9+/_-]{12,}"
 SUSPECT_PATTERN = r"[A-Za-z0-9+/_-]{20,}"
+# Every pair of neighbouring characters, each character being in two pairs.
+PAIR_PATTERN = r"(?=([A-Za-z0-9+/_-]{2}))"
 # Alphabets of random keys: base 62, both forms of base 64, and capitals or small letters
 # with digits, as whole alphabets and as hexadecimal digits.
 LETTERS, DIGITS = ALPHABET[:52], ALPHABET[52:62]
@@ -144,11 +146,14 @@ def train(docs: DataFrame, text: str = "text") -> np.ndarray:
 
     def ordinary(known: Column) -> Column:
         words = outside(locate(F.col(text), SAMPLE_PATTERN, RANDOM, 0), known)
-        return F.transform(words, lambda s: s["value"])
+        # Places matter only beside credentials, which few texts hold.
+        return F.when(F.size(known) == 0, F.regexp_extract_all(text, F.lit(SAMPLE_PATTERN), F.lit(0))).otherwise(
+            F.transform(words, lambda s: s["value"])
+        )
 
     counts = (
         docs.select(F.explode(bind(pattern_spans(F.col(text)), ordinary)).alias("word"))
-        .select(F.explode(transitions(F.col("word"))).alias("pair"))
+        .select(F.explode(F.regexp_extract_all("word", F.lit(PAIR_PATTERN), F.lit(1))).alias("pair"))
         .groupBy("pair")
         .count()
         .collect()
@@ -156,10 +161,9 @@ def train(docs: DataFrame, text: str = "text") -> np.ndarray:
     size = len(ALPHABET)
     if not counts:
         return np.zeros(size * size)
-    table = np.zeros(size * size)
+    table = np.zeros((size, size))
     for row in counts:
-        table[row["pair"]] = row["count"]
-    table = table.reshape(size, size)
+        table[ALPHABET.index(row["pair"][0]), ALPHABET.index(row["pair"][1])] = row["count"]
     small = table[26:52, 26:52].copy()
     table[:26, :26] += small
     table[:26, 26:52] += small
