@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 
 from cellwatch.llm.common import bind, words
 
-# Training rows per label at most, and partners drawn for each preferred document.
-SAMPLE_PER_LABEL = 8_000
+# Partners drawn for each preferred document.
 PAIRS_PER_ROW = 3
+# Rejected documents that are numbered together in one task.
+PARTNER_BUCKET = 10_000
 # Share of each side's training scores that may lie beyond the cut.
 TAIL = 0.01
 # Documents that score at least this much are kept.
@@ -71,36 +72,32 @@ class QualityModel:
         return 1 / (1 + F.exp(-(self.raw(features) - self.cut + shift)))
 
 
-def labelled_sample(labels: DataFrame, key: str, label: str, per_label: int) -> DataFrame:
-    """At most ``per_label`` rows of each label, chosen by the hash of their key."""
-    sides = [
-        labels.where(F.col(label) == value)
-        .select(key, F.col(label).cast("int").alias("label"))
-        .dropDuplicates([key])
-        .orderBy(F.xxhash64(key), key)
-        .limit(per_label)
-        for value in (0, 1)
-    ]
-    return sides[0].unionByName(sides[1])
-
-
-def preference_pairs(sample: DataFrame, key: str) -> DataFrame:
-    """Feature differences of preferred and rejected documents, half of them reversed."""
-    order = Window.orderBy(F.xxhash64(key), key)
-    worse = sample.where("label = 0").select(
-        (F.row_number().over(order) - 1).cast("long").alias("partner"),
-        F.col("features").alias("worse"),
+def preference_pairs(rows: DataFrame, key: str, bucket_rows: int = PARTNER_BUCKET) -> DataFrame:
+    """Feature differences of preferred and rejected documents, half of them reversed.
+
+    The rejected are numbered within buckets of about ``bucket_rows``. Hashes choose the
+    bucket and the number of each partner, so no task sees all documents.
+    """
+    rejected = rows.where("label = 0")
+    buckets = max(1, math.ceil(rejected.count() / bucket_rows))
+    dealt = rejected.select(
+        key, F.pmod(F.xxhash64(key), F.lit(buckets)).alias("bucket"), F.col("features").alias("worse")
     )
-    total = worse.count()
+    order = Window.partitionBy("bucket").orderBy(F.xxhash64(key), key)
+    worse = dealt.select("bucket", (F.row_number().over(order) - 1).cast("long").alias("partner"), "worse")
+    sizes = dealt.groupBy("bucket").agg(F.count(F.lit(1)).alias("size"))
     draws = F.explode(F.sequence(F.lit(0), F.lit(PAIRS_PER_ROW - 1)))
     better = (
-        sample.where("label = 1")
+        rows.where("label = 1")
         .select(key, F.col("features").alias("better"), draws.alias("draw"))
-        .withColumn("partner", F.pmod(F.xxhash64(key, "draw"), F.lit(max(total, 1)).cast("long")))
+        .withColumn("hash", F.xxhash64(key, "draw"))
+        .withColumn("bucket", F.pmod("hash", F.lit(buckets)))
+        .join(sizes, "bucket")
+        .withColumn("partner", F.expr(f"pmod(hash DIV {buckets}, size)"))
     )
     sign = F.when(F.col("draw") % 2 == 0, 1.0).otherwise(-1.0)
     difference = F.zip_with("better", "worse", lambda a, b: (a - b) * sign)
-    return better.join(worse, "partner").select(
+    return better.join(worse, ["bucket", "partner"]).select(
         array_to_vector(difference).alias("features"),
         F.when(sign > 0, 1.0).otherwise(0.0).alias("label"),
     )
@@ -112,24 +109,23 @@ def train(
     key: str = "doc_id",
     text: str = "text",
     label: str = "quality",
-    per_label: int = SAMPLE_PER_LABEL,
 ) -> QualityModel:
-    """Fit the scores on at most ``per_label`` labelled documents of each label.
+    """Fit the scores and the cut on all labelled documents.
 
     ``labels`` holds ``key`` and ``label`` (1 preferred, 0 rejected; NULL is ignored).
-    The sample's size bounds everything that training keeps in one place. Without
-    documents of both labels there is nothing to prefer: every score is then 0.5.
+    Texts are measured before labels are joined, so that only the measures are shuffled.
+    Without documents of both labels there is nothing to prefer: every score is then 0.5.
     """
-    chosen = labelled_sample(labels, key, label, per_label)
-    rows = docs.select(key, text).join(F.broadcast(chosen), key)
-    sample = rows.select(key, "label", text_features(F.col(text)).alias("features")).persist()
+    known = labels.where(F.col(label).isin(0, 1)).select(key, F.col(label).cast("int").alias("label")).distinct()
+    measured = docs.select(key, text_features(F.col(text)).alias("features"))
+    rows = measured.join(known, key).persist()
     try:
-        if sample.select("label").distinct().count() < 2:
+        if rows.select("label").distinct().count() < 2:
             return QualityModel((0.0,) * N_FEATURES, math.log(KEEP_SCORE / (1 - KEEP_SCORE)))
-        pairs = preference_pairs(sample, key)
+        pairs = preference_pairs(rows, key)
         fitted = LogisticRegression(fitIntercept=False, regParam=1e-4, maxIter=60).fit(pairs)
         model = QualityModel(tuple(float(w) for w in fitted.coefficients), 0.0)
-        scored = sample.select("label", model.raw(F.col("features")).alias("raw"))
+        scored = rows.select("label", model.raw(F.col("features")).alias("raw"))
         tails = {
             r["label"]: r["q"]
             for r in scored.groupBy("label")
@@ -138,7 +134,7 @@ def train(
         }
         return QualityModel(model.weights, (tails[1][0] + tails[0][1]) / 2)
     finally:
-        sample.unpersist()
+        rows.unpersist()
 
 
 def score(docs: DataFrame, model: QualityModel, text: str = "text") -> DataFrame:
