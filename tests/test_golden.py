@@ -74,6 +74,14 @@ def test_star_join_fans_out(silver):
     assert by_id == {"1.0": 8, "2.0": 4}
 
 
+def test_star_join_fans_out_after_the_joins(silver, capsys):
+    star.star_join(
+        star.fact_metrics(silver), star.dim_customers(silver), star.dim_devices(silver), star.dim_complaints(silver)
+    ).explain()
+    plan = capsys.readouterr().out
+    assert 0 < plan.find("Generate explode") < plan.find("Join")
+
+
 def test_gold_values(silver):
     trend = {(r.CustomerID, r.window_start.day): r.AvgSignalStrength for r in gold.daily_signal_trend(silver).collect()}
     assert trend[("Customer_1", 31)] == -120.0 and trend[("Customer_1", 1)] == -60.0
