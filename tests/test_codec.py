@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cellwatch.functions.codec import encode_record, id_text
 from cellwatch.functions.time import parse_timestamp
 from cellwatch.operators.decode import bronze_decode, distinct_messages, select_topic
+from cellwatch.operators.quality import silver_clean
 from cellwatch.schemas import READING_SCHEMA
 from cellwatch.sinks.topic import publish_frame
 
@@ -53,6 +54,15 @@ def test_decode_edges(spark):
     assert out[3].Region == inner.replace("\\", "") and out[3].SignalStrength == -7.5
 
 
+def test_filters_do_not_parse_again(spark, capsys):
+    decoded = bronze_decode(_messages(spark, PAYLOADS))
+    parses = []
+    for rows in (decoded, silver_clean(decoded)):
+        rows.explain()
+        parses.append(capsys.readouterr().out.count("from_json"))
+    assert parses[0] == parses[1] > 0
+
+
 def test_distinct_messages_and_topic(spark):
     msgs = _messages(spark, PAYLOADS[:2]).unionByName(_messages(spark, PAYLOADS[:1]))
     msgs = msgs.unionByName(_messages(spark, PAYLOADS[:1], topic="other"))
