@@ -9,9 +9,10 @@ from collections import Counter
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 import corpus_pipeline
-from cellwatch.llm import contamination, quotes, repeats, simhash, warc
+from cellwatch.llm import contamination, jobs, quality, quotes, repeats, simhash, warc
 from cellwatch.llm.components import connected_components
 
 DOCS = "doc_id long, text string, leaks string"
@@ -232,3 +233,19 @@ def test_replies_to_recurring_trimmed_and_missing_messages(spark):
     rows = spark.createDataFrame([(1, *m) for m in mails], "conv_id long, turn long, text string")
     got = {r.turn: r.reply_to for r in quotes.link_quotes(rows).collect()}
     assert got == {1: None, 2: None, 8: None, 9: 8, 10: None, 11: 8, 12: 2, 13: 9, 900: 10, 901: 2}
+
+
+def test_quality_stage_learns_from_every_label(spark, tmp_path):
+    """Made-up texts, 18,000 labelled: the stage keeps those above the cut that all of them give."""
+    text = F.expr("concat_ws(' ', 'Word', doc_id, repeat('x9 ', int(doc_id % 97) + 40 * int(doc_id % 2)))")
+    docs = spark.range(22_500).selectExpr("id AS doc_id").withColumn("text", text)
+    docs.selectExpr("doc_id", "int(doc_id % 2) AS quality").write.parquet(f"{tmp_path}/labels.parquet")
+    model = jobs.quality_model(spark, docs, str(tmp_path))
+    raw = model.raw(quality.text_features(F.col("text"))).alias("raw")
+    rows = docs.select("doc_id", raw, jobs.training_part().alias("learned")).collect()
+    low, high = (
+        np.quantile([r.raw for r in rows if r.learned and r.doc_id % 2 == label], share) for label, share in ((1, 0.01), (0, 0.99))
+    )
+    kept = {r.doc_id for r in corpus_pipeline.keep_quality(spark, docs, str(tmp_path)).collect()}
+    cut = (low + high) / 2
+    assert all((r.doc_id in kept) == (r.raw > cut) for r in rows if abs(r.raw - cut) > 1e-9)
