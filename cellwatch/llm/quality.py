@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 
 from cellwatch.llm.common import bind, words
 
-# Partners drawn for each preferred document.
+# Partners drawn for each document.
 PAIRS_PER_ROW = 3
-# Rejected documents that are numbered together in one task.
+# Documents that are numbered together in one task.
 PARTNER_BUCKET = 10_000
 # Share of each side's training scores that may lie beyond the cut.
 TAIL = 0.01
@@ -72,35 +72,42 @@ class QualityModel:
         return 1 / (1 + F.exp(-(self.raw(features) - self.cut + shift)))
 
 
-def preference_pairs(rows: DataFrame, key: str, bucket_rows: int = PARTNER_BUCKET) -> DataFrame:
-    """Feature differences of preferred and rejected documents, half of them reversed.
+def _partners(choosing: DataFrame, offered: DataFrame, key: str, bucket_rows: int) -> DataFrame:
+    """``PAIRS_PER_ROW`` partners for every choosing document: both documents' features and ``draw``.
 
-    The rejected are numbered within buckets of about ``bucket_rows``. Hashes choose the
+    The offered are numbered within buckets of about ``bucket_rows``. Hashes choose the
     bucket and the number of each partner, so no task sees all documents.
     """
-    rejected = rows.where("label = 0")
-    buckets = max(1, math.ceil(rejected.count() / bucket_rows))
-    dealt = rejected.select(
-        key, F.pmod(F.xxhash64(key), F.lit(buckets)).alias("bucket"), F.col("features").alias("worse")
+    buckets = max(1, math.ceil(offered.count() / bucket_rows))
+    dealt = offered.select(
+        key, F.pmod(F.xxhash64(key), F.lit(buckets)).alias("bucket"), F.col("features").alias("other")
     )
     order = Window.partitionBy("bucket").orderBy(F.xxhash64(key), key)
-    worse = dealt.select("bucket", (F.row_number().over(order) - 1).cast("long").alias("partner"), "worse")
+    other = dealt.select("bucket", (F.row_number().over(order) - 1).cast("long").alias("partner"), "other")
     sizes = dealt.groupBy("bucket").agg(F.count(F.lit(1)).alias("size"))
     draws = F.explode(F.sequence(F.lit(0), F.lit(PAIRS_PER_ROW - 1)))
-    better = (
-        rows.where("label = 1")
-        .select(key, F.col("features").alias("better"), draws.alias("draw"))
+    own = (
+        choosing.select(key, F.col("features").alias("own"), draws.alias("draw"))
         .withColumn("hash", F.xxhash64(key, "draw"))
         .withColumn("bucket", F.pmod("hash", F.lit(buckets)))
         .join(sizes, "bucket")
         .withColumn("partner", F.expr(f"pmod(hash DIV {buckets}, size)"))
     )
+    return own.join(other, ["bucket", "partner"]).select("own", "other", "draw")
+
+
+def preference_pairs(rows: DataFrame, key: str, bucket_rows: int = PARTNER_BUCKET) -> DataFrame:
+    """Feature differences of preferred and rejected documents, half of them reversed.
+
+    Documents of both sides draw partners from the other, so each one takes part.
+    """
+    preferred, rejected = rows.where("label = 1"), rows.where("label = 0")
+    drawn = _partners(preferred, rejected, key, bucket_rows).toDF("better", "worse", "draw").unionByName(
+        _partners(rejected, preferred, key, bucket_rows).toDF("worse", "better", "draw")
+    )
     sign = F.when(F.col("draw") % 2 == 0, 1.0).otherwise(-1.0)
     difference = F.zip_with("better", "worse", lambda a, b: (a - b) * sign)
-    return better.join(worse, ["bucket", "partner"]).select(
-        array_to_vector(difference).alias("features"),
-        F.when(sign > 0, 1.0).otherwise(0.0).alias("label"),
-    )
+    return drawn.select(array_to_vector(difference).alias("features"), F.when(sign > 0, 1.0).otherwise(0.0).alias("label"))
 
 
 def train(

@@ -26,8 +26,11 @@ def _rows(docs: DataFrame) -> DataFrame:
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that the quality classifier rejects; texts without words are judged too."""
-    model = jobs.quality_model(spark, docs, tables_dir)
+    """Drop documents that the quality classifier rejects; texts without words are judged too.
+
+    The classifier learns from every labelled document: none is held out, as nothing is measured here.
+    """
+    model = quality.train(docs, read_table(spark, tables_dir, "labels"))
     return _restore(quality.score(_rows(docs), model).where("predicted = 1"), docs)
 
 

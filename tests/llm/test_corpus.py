@@ -12,7 +12,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from cellwatch.llm import contamination, jobs, quality, quotes, repeats, simhash, warc
+from cellwatch.llm import contamination, quality, quotes, repeats, simhash, warc
 from cellwatch.llm.components import connected_components
 
 DOCS = "doc_id long, text string, leaks string"
@@ -236,15 +236,15 @@ def test_replies_to_recurring_trimmed_and_missing_messages(spark):
 
 
 def test_quality_stage_learns_from_every_label(spark, tmp_path):
-    """Made-up texts, 18,000 labelled: the stage keeps those above the cut that all of them give."""
+    """Made-up texts, 22,500 labelled: the stage keeps those above the cut that all of them give."""
     text = F.expr("concat_ws(' ', 'Word', doc_id, repeat('x9 ', int(doc_id % 97) + 40 * int(doc_id % 2)))")
     docs = spark.range(22_500).selectExpr("id AS doc_id").withColumn("text", text)
     docs.selectExpr("doc_id", "int(doc_id % 2) AS quality").write.parquet(f"{tmp_path}/labels.parquet")
-    model = jobs.quality_model(spark, docs, str(tmp_path))
+    model = quality.train(docs, spark.read.parquet(f"{tmp_path}/labels.parquet"))
     raw = model.raw(quality.text_features(F.col("text"))).alias("raw")
-    rows = docs.select("doc_id", raw, jobs.training_part().alias("learned")).collect()
+    rows = docs.select("doc_id", raw).collect()
     low, high = (
-        np.quantile([r.raw for r in rows if r.learned and r.doc_id % 2 == label], share) for label, share in ((1, 0.01), (0, 0.99))
+        np.quantile([r.raw for r in rows if r.doc_id % 2 == label], share) for label, share in ((1, 0.01), (0, 0.99))
     )
     kept = {r.doc_id for r in corpus_pipeline.keep_quality(spark, docs, str(tmp_path)).collect()}
     cut = (low + high) / 2
